@@ -312,3 +312,109 @@ def backfill_daily(spark, source_dir):
 
 def daily_coverage(spark, source_dir):
     return ST.daily_coverage(backfill_daily(spark, source_dir))
+
+
+from cantera.plans import weather as WX  # noqa: E402
+
+
+def _obs(spark, source_dir):
+    return WX.observations(_src(spark, source_dir).station_pages)
+
+
+def monthly_weather_stats(spark, source_dir):
+    return WX.monthly_weather_stats(_obs(spark, source_dir))
+
+
+def weather_extremes(spark, source_dir):
+    return WX.weather_extremes(_obs(spark, source_dir))
+
+
+def rolling_precip_30d(spark, source_dir):
+    return WX.rolling_precip_30d(_obs(spark, source_dir))
+
+
+def dry_spells(spark, source_dir):
+    return WX.dry_spells(_obs(spark, source_dir))
+
+
+def weather_gaps(spark, source_dir):
+    return WX.weather_gaps(_obs(spark, source_dir))
+
+
+def temperature_trend(spark, source_dir):
+    return WX.temperature_trend(_obs(spark, source_dir))
+
+
+def hourly_to_daily(spark, source_dir):
+    hourly = WX.hourly_observations(_src(spark, source_dir).station_pages)
+    return WX.hourly_to_daily(hourly).select("station_id", "date", "tmax", "tmin", "precip", "avg_wind", "hours")
+
+
+def merge_daily_observations(spark, source_dir, store: storage.TableStore | None = None):
+    """Upserts every 'CP' page's daily rows into the keyed target (newest fetch wins)."""
+    from cantera.plans.merge import merge_daily
+    s = _src(spark, source_dir)
+    store = store or storage.store_for(spark, source_dir)
+    return merge_daily(store, s.station_pages).select(*ST.DAILY_COLUMNS)
+
+
+def export_station_csv(spark, source_dir, path: str | None = None):
+    """Writes the backfilled rows as CSV, one folder per station and month, and counts them back."""
+    from cantera.plans.exports import export_daily_csv
+    store = storage.store_for(spark, source_dir)
+    return export_daily_csv(backfill_daily(spark, source_dir), path or f"{store.root}/exports/station_csv")
+
+
+# --- raw zone, audits and remaining reports ---------------------------------------------
+
+from cantera.plans import audits as AU  # noqa: E402
+from cantera.plans.raw_load import load_raw_zone as _load_raw_zone  # noqa: E402
+from cantera.schemas import EXPORT_TABLES  # noqa: E402
+
+
+def load_raw_zone(spark, source_dir):
+    s = _src(spark, source_dir)
+    return _load_raw_zone(storage.store_for(spark, source_dir), s.csv_drops)
+
+
+def required_violations(spark, source_dir, strict: bool = False):
+    s = _src(spark, source_dir)
+    return AU.required_violations({t: getattr(s, t) for t in EXPORT_TABLES}, strict=strict)
+
+
+def raw_key_audit(spark, source_dir):
+    s = _src(spark, source_dir)
+    return AU.raw_key_audit({t: getattr(s, t) for t in AU.NATURAL_KEYS})
+
+
+def orphan_keys(spark, source_dir):
+    s = _src(spark, source_dir)
+    names = ["order_details", "order_headers", "products", "buyers", "persons", "stores", "entity_addresses", "addresses"]
+    return AU.orphan_keys({t: getattr(s, t) for t in names}, s.csv_drops)
+
+
+def sales_by_territory_month(spark, source_dir):
+    s = _src(spark, source_dir)
+    return sales.sales_by_territory_month(s.order_headers, s.order_details, W.Lookups(s.csv_drops).SalesTerritory)
+
+
+def seller_performance(spark, source_dir):
+    s = _src(spark, source_dir)
+    return sales.seller_performance(s.order_headers, s.order_details, W.Lookups(s.csv_drops).SalesPerson)
+
+
+def category_revenue_rollup(spark, source_dir):
+    s = _src(spark, source_dir)
+    return sales.category_revenue_rollup(s.order_headers, s.order_details, W.dim_product(s.products, W.Lookups(s.csv_drops)))
+
+
+def demographic_revenue(spark, source_dir):
+    s = _src(spark, source_dir)
+    return sales.demographic_revenue(s.order_headers, s.order_details, s.buyers, s.persons)
+
+
+def current_order_headers(spark, source_dir, store: storage.TableStore | None = None):
+    """Upserts the landed header deliveries into the table of each order's newest revision."""
+    from cantera.plans.merge import upsert_current_headers
+    store = store or storage.store_for(spark, source_dir)
+    return upsert_current_headers(store, _src(spark, source_dir).order_headers)

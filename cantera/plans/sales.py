@@ -38,12 +38,12 @@ def customer_lifetime_value(headers: DataFrame, details: DataFrame) -> DataFrame
     o = orders_with_revenue(headers, details, ["CustomerID", "OrderDate"])
     return (o.groupBy("CustomerID")
             .agg(F.min("OrderDate").alias("first_order"), F.max("OrderDate").alias("last_order"),
-                 F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue")))
+                 F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("revenue"), ZERO).alias("revenue")))
 
 
 CUSTOMER_LIFETIME_VALUE_SQL = "WITH " + ORDERS_CTE + """
 SELECT o.CustomerID, min(o.OrderDate) AS first_order, max(o.OrderDate) AS last_order,
-       count(*) AS orders, CAST(sum(t.revenue) AS DECIMAL(38,9)) AS revenue
+       count(*) AS orders, CAST(coalesce(sum(t.revenue), 0) AS DECIMAL(38,9)) AS revenue
 FROM current_orders o LEFT JOIN order_totals t USING (SalesOrderID)
 GROUP BY o.CustomerID
 """
@@ -311,3 +311,56 @@ def stratified_order_sample(headers: DataFrame, fraction: float = 0.01, seed: in
 
 
 CURRENT_ORDER_HEADERS_SQL = "WITH " + ORDERS_CTE + " SELECT * EXCLUDE (rn) FROM current_orders"
+
+
+def sales_by_territory_month(headers: DataFrame, details: DataFrame, sales_territory: DataFrame) -> DataFrame:
+    o = orders_with_revenue(headers, details, ["TerritoryID", "OrderDate"])
+    agg = (o.groupBy("TerritoryID", F.date_format("OrderDate", "yyyy-MM").alias("month"))
+           .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("revenue"), ZERO).alias("revenue")))
+    names = sales_territory.select(F.col("TerritoryID").alias("_tid"), F.col("Name").alias("territory"))
+    return agg.join(names, agg.TerritoryID == names._tid, "left").select(
+        "TerritoryID", "month", "territory", "orders", "revenue")
+
+
+def seller_performance(headers: DataFrame, details: DataFrame, sales_person: DataFrame) -> DataFrame:
+    o = orders_with_revenue(headers, details, ["SalesPersonID", "OrderDate"]).where(F.col("SalesPersonID").isNotNull())
+    agg = (o.groupBy("SalesPersonID", F.year("OrderDate").alias("year"))
+           .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("revenue"), ZERO).alias("revenue")))
+    quota = sales_person.select(F.col("BusinessEntityID").alias("_sp"), F.col("SalesQuota").alias("quota"))
+    j = agg.join(quota, agg.SalesPersonID == quota._sp, "left")
+    attainment = F.when(F.col("quota") != 0, F.col("revenue").cast("double") / F.col("quota").cast("double"))
+    return j.select("SalesPersonID", F.col("year").cast("int"), "orders", "revenue", "quota", attainment.alias("attainment"))
+
+
+def category_revenue_rollup(headers: DataFrame, details: DataFrame, product: DataFrame) -> DataFrame:
+    """Revenue and units by category and subcategory, with category subtotals and a grand total
+    (a ROLLUP: one aggregation with three grouping sets, partially aggregated per task)."""
+    lines = current_lines(details).join(headers.select("SalesOrderID"), "SalesOrderID", "left_semi")
+    names = product.select(F.col("ProductoID").alias("ProductID"), F.col("Categoria").alias("category"),
+                           F.col("SubCategoria").alias("subcategory"))
+    j = lines.select("ProductID", "OrderQty", "LineTotal").join(names, "ProductID", "left")
+    agg = j.rollup("category", "subcategory").agg(
+        F.sum("OrderQty").cast("bigint").alias("units"), F.coalesce(F.sum("LineTotal"), ZERO).alias("revenue"),
+        F.grouping_id().alias("_g"))
+    level = F.when(F.col("_g") == 0, F.lit("subcategory")).when(F.col("_g") == 1, F.lit("category")).otherwise(F.lit("total"))
+    return agg.select(level.alias("level"), "category", "subcategory", "units", "revenue")
+
+
+def demographic_revenue(headers: DataFrame, details: DataFrame, buyers: DataFrame, persons: DataFrame) -> DataFrame:
+    """Customers, orders and revenue by the survey's yearly income band and education.
+
+    Only the two survey fields are parsed, before the join, so documents never travel.
+    """
+    from cantera.functions import xml as X
+
+    shape = X.Shape(X.PERSON_SURVEY.root, tuple(f for f in X.PERSON_SURVEY.fields if f[0] in ("YearlyIncome", "Education")))
+    doc = F.col("Demographics")
+    p = persons.select(F.col("BusinessEntityID").alias("PersonID"), X.parse_strings(doc, shape.elements).alias("_x"),
+                       X.root_name(doc).alias("_root"))
+    p = p.select("PersonID", *X.shred(F.col("_x"), F.col("_root"), shape))
+    o = orders_with_revenue(headers, details, ["CustomerID"])
+    j = (o.join(buyers.select("CustomerID", "PersonID"), "CustomerID", "left")
+         .join(p, "PersonID", "left"))
+    return (j.groupBy(F.col("IngresoAnual").alias("income"), F.col("Educacion").alias("education"))
+            .agg(F.count_distinct("CustomerID").alias("customers"), F.count(F.lit(1)).alias("orders"),
+                 F.coalesce(F.sum("revenue"), ZERO).alias("revenue")))
