@@ -221,6 +221,8 @@ def build_warehouse(spark, source_dir, store: storage.TableStore | None = None,
     def step(zone, name, partitioned, build):
         if name in done:
             df = store.read(zone, name)
+            if partitioned:
+                df = df.withColumn(W.DAY, F.col(W.DAY).cast("date"))
             stored[name] = df.drop(W.DAY) if partitioned else df
             return
         stored[name] = _store_table(store, build(), zone, name, partitioned)
@@ -418,3 +420,61 @@ def current_order_headers(spark, source_dir, store: storage.TableStore | None =
     from cantera.plans.merge import upsert_current_headers
     store = store or storage.store_for(spark, source_dir)
     return upsert_current_headers(store, _src(spark, source_dir).order_headers)
+
+
+# --- streams ---------------------------------------------------------------------------
+
+from cantera.streaming import ingest as SI  # noqa: E402
+
+
+def stream_daily_ingest(spark, source_dir, store: storage.TableStore | None = None):
+    s = _src(spark, source_dir)
+    store = store or storage.store_for(spark, source_dir)
+    return SI.stream_daily_ingest(spark, SI.stream_glob(s.path("station_pages")), s.station_pages.schema, store)
+
+
+def stream_hourly_ingest(spark, source_dir, store: storage.TableStore | None = None):
+    s = _src(spark, source_dir)
+    store = store or storage.store_for(spark, source_dir)
+    return SI.stream_hourly_ingest(spark, SI.stream_glob(s.path("station_pages")), s.station_pages.schema, store)
+
+
+def stream_order_revisions(spark, source_dir, store: storage.TableStore | None = None):
+    s = _src(spark, source_dir)
+    store = store or storage.store_for(spark, source_dir)
+    return SI.stream_order_revisions(spark, SI.stream_glob(s.path("order_headers")), s.order_headers.schema,
+                                     SI.stream_glob(s.path("order_details")), s.order_details.schema, store)
+
+
+# --- resumable and incremental jobs ---------------------------------------------------
+
+from cantera.plans import incremental as INC  # noqa: E402
+
+
+def resume_backfill(spark, source_dir, store: storage.TableStore | None = None):
+    s = _src(spark, source_dir)
+    return INC.resume_backfill(store or storage.store_for(spark, source_dir), s.csv_drops, s.station_pages)
+
+
+def resume_warehouse_build(spark, source_dir, store: storage.TableStore | None = None):
+    return build_warehouse(spark, source_dir, store=store, resume=True)
+
+
+def incremental_fact_refresh(spark, source_dir, store: storage.TableStore | None = None):
+    s = _src(spark, source_dir)
+    return INC.refresh_fact(store or storage.store_for(spark, source_dir), s.order_headers, s.order_details, s.buyers)
+
+
+# --- people ----------------------------------------------------------------------------
+
+from cantera.plans import people as PE  # noqa: E402
+
+
+def person_match_components(spark, source_dir):
+    s = _src(spark, source_dir)
+    return PE.person_match_components(s.persons, s.emails, s.phones)
+
+
+def customer_segments(spark, source_dir):
+    s = _src(spark, source_dir)
+    return PE.customer_segments(s.persons, s.buyers, s.order_headers, s.order_details)

@@ -79,3 +79,30 @@ def orphan_keys(t: dict[str, DataFrame], drops: DataFrame) -> DataFrame:
         (t["order_headers"], "SalesPersonID", lookup_table(drops, "SalesPerson"), "BusinessEntityID", "order_headers.SalesPersonID->SalesPerson"),
     ]
     return reduce(DataFrame.unionByName, [orphans(c, col, p, pk, rel) for c, col, p, pk, rel in relations])
+
+
+def required_violations_sql() -> str:
+    """Reference SQL (DuckDB) of :func:`required_violations` over the export tables."""
+    parts = []
+    for table, source in EXPORT_TABLES.items():
+        for c in required_columns(source):
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                         f"CAST(count(*) FILTER (WHERE \"{c}\" IS NULL) AS BIGINT) AS nulls FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def raw_key_audit_sql() -> str:
+    """Reference SQL (DuckDB) of :func:`raw_key_audit`."""
+    parts = []
+    for table, keys in NATURAL_KEYS.items():
+        cols = ", ".join(keys)
+        complete = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+        parts.append(
+            f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows, "
+            f"(SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {table} WHERE {complete})) AS distinct_keys, "
+            f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows")
+    return "\nUNION ALL\n".join(parts)
+
+
+REQUIRED_VIOLATIONS_SQL = required_violations_sql()
+RAW_KEY_AUDIT_SQL = raw_key_audit_sql()

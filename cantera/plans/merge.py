@@ -21,7 +21,7 @@ from cantera.plans import stations as ST
 def upsert_newest(store: storage.TableStore, zone: str, name: str, batch: DataFrame, keys: Sequence[str],
                   order: Sequence[Column], part: Column, part_name: str = "_part") -> DataFrame:
     """Merges ``batch`` into ``zone.name``: per key the first row under ``order`` wins."""
-    batch = batch.withColumn(part_name, part)
+    batch = batch.withColumn(part_name, part.cast("string"))
     if store.exists(zone, name):
         target = store.read(zone, name)
         touched = batch.select(part_name).distinct()

@@ -50,9 +50,12 @@ class TableStore:
 
     def _register(self, zone: str, name: str, partitioned: bool) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {zone}.`{name}`")
-        self.spark.sql(
-            f"CREATE TABLE {zone}.`{name}` USING parquet LOCATION '{self.path(zone, name)}'"
-        )
+        try:
+            self.spark.sql(f"CREATE TABLE {zone}.`{name}` USING parquet LOCATION '{self.path(zone, name)}'")
+        except Exception as exc:  # nothing written yet: the table is registered by its first rows
+            if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+            return
         if partitioned and self.spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "hive":
             self.spark.sql(f"MSCK REPAIR TABLE {zone}.`{name}`")
 
@@ -94,7 +97,15 @@ class TableStore:
             raise
 
     def read(self, zone: str, name: str) -> DataFrame:
-        return self.spark.read.format("parquet").load(self.path(zone, name))
+        """The stored table; partition values are read back as text (ids such as '007' or
+        '201804' must not turn into numbers)."""
+        key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+        before = self.spark.conf.get(key, "true")
+        self.spark.conf.set(key, "false")
+        try:
+            return self.spark.read.format("parquet").load(self.path(zone, name))
+        finally:
+            self.spark.conf.set(key, before)
 
 
 def store_for(spark: SparkSession, source_dir: str) -> TableStore:
