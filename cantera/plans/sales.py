@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from cantera.plans.orders import ORDERS_CTE, current_lines, current_orders, orders_with_revenue
 
-ZERO = F.lit(0).cast("decimal(38,9)")
+def _zero():
+    return F.lit(0).cast("decimal(38,9)")
 
 
 def sales_by_day(headers: DataFrame, details: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def sales_by_day(headers: DataFrame, details: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.count_if(F.col("OnlineOrderFlag")).alias("online_orders"),
                  F.coalesce(F.sum("n_lines"), F.lit(0)).cast("bigint").alias("lines"),
-                 F.coalesce(F.sum("revenue"), ZERO).alias("revenue")))
+                 F.coalesce(F.sum("revenue"), _zero()).alias("revenue")))
 
 
 SALES_BY_DAY_SQL = "WITH " + ORDERS_CTE + """
@@ -38,7 +39,7 @@ def customer_lifetime_value(headers: DataFrame, details: DataFrame) -> DataFrame
     o = orders_with_revenue(headers, details, ["CustomerID", "OrderDate"])
     return (o.groupBy("CustomerID")
             .agg(F.min("OrderDate").alias("first_order"), F.max("OrderDate").alias("last_order"),
-                 F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("revenue"), ZERO).alias("revenue")))
+                 F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("revenue"), _zero()).alias("revenue")))
 
 
 CUSTOMER_LIFETIME_VALUE_SQL = "WITH " + ORDERS_CTE + """
@@ -55,8 +56,8 @@ def online_share_by_month(headers: DataFrame, details: DataFrame) -> DataFrame:
     agg = (o.groupBy(F.date_format("OrderDate", "yyyy-MM").alias("month"))
            .agg(F.count(F.lit(1)).alias("orders"),
                 F.count_if(online).alias("online_orders"),
-                F.coalesce(F.sum("revenue"), ZERO).alias("revenue"),
-                F.coalesce(F.sum(F.when(online, F.col("revenue"))), ZERO).alias("online_revenue")))
+                F.coalesce(F.sum("revenue"), _zero()).alias("revenue"),
+                F.coalesce(F.sum(F.when(online, F.col("revenue"))), _zero()).alias("online_revenue")))
     share = F.when(F.col("revenue") != 0, F.col("online_revenue").cast("double") / F.col("revenue").cast("double"))
     return agg.withColumn("share", share)
 
@@ -106,7 +107,7 @@ WHERE l.last_order IS NULL OR l.last_order <= e.end_ts - INTERVAL 180 DAY
 def subtotal_mismatch(headers: DataFrame, details: DataFrame) -> DataFrame:
     o = orders_with_revenue(headers, details, ["SubTotal"])
     out = o.select("SalesOrderID", "SubTotal",
-                   F.coalesce("revenue", ZERO).alias("lines_total"),
+                   F.coalesce("revenue", _zero()).alias("lines_total"),
                    F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"))
     return out.where(F.col("SubTotal") != F.col("lines_total"))
 
@@ -188,7 +189,7 @@ def reseller_revenue(headers: DataFrame, details: DataFrame, buyers: DataFrame,
     s = stores.select(F.col("BusinessEntityID").alias("StoreID"), F.col("Name").alias("name"))
     out = s.join(per_store, "StoreID", "left").select(
         "StoreID", "name", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
-        F.coalesce("revenue", ZERO).alias("revenue"))
+        F.coalesce("revenue", _zero()).alias("revenue"))
     return out.withColumn("rank", F.rank().over(Window.orderBy(F.col("revenue").desc())).cast("bigint"))
 
 
@@ -316,7 +317,7 @@ CURRENT_ORDER_HEADERS_SQL = "WITH " + ORDERS_CTE + " SELECT * EXCLUDE (rn) FROM
 def sales_by_territory_month(headers: DataFrame, details: DataFrame, sales_territory: DataFrame) -> DataFrame:
     o = orders_with_revenue(headers, details, ["TerritoryID", "OrderDate"])
     agg = (o.groupBy("TerritoryID", F.date_format("OrderDate", "yyyy-MM").alias("month"))
-           .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("revenue"), ZERO).alias("revenue")))
+           .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("revenue"), _zero()).alias("revenue")))
     names = sales_territory.select(F.col("TerritoryID").alias("_tid"), F.col("Name").alias("territory"))
     return agg.join(names, agg.TerritoryID == names._tid, "left").select(
         "TerritoryID", "month", "territory", "orders", "revenue")
@@ -325,7 +326,7 @@ def sales_by_territory_month(headers: DataFrame, details: DataFrame, sales_terri
 def seller_performance(headers: DataFrame, details: DataFrame, sales_person: DataFrame) -> DataFrame:
     o = orders_with_revenue(headers, details, ["SalesPersonID", "OrderDate"]).where(F.col("SalesPersonID").isNotNull())
     agg = (o.groupBy("SalesPersonID", F.year("OrderDate").alias("year"))
-           .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("revenue"), ZERO).alias("revenue")))
+           .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("revenue"), _zero()).alias("revenue")))
     quota = sales_person.select(F.col("BusinessEntityID").alias("_sp"), F.col("SalesQuota").alias("quota"))
     j = agg.join(quota, agg.SalesPersonID == quota._sp, "left")
     attainment = F.when(F.col("quota") != 0, F.col("revenue").cast("double") / F.col("quota").cast("double"))
@@ -340,7 +341,7 @@ def category_revenue_rollup(headers: DataFrame, details: DataFrame, product: Dat
                            F.col("SubCategoria").alias("subcategory"))
     j = lines.select("ProductID", "OrderQty", "LineTotal").join(names, "ProductID", "left")
     agg = j.rollup("category", "subcategory").agg(
-        F.sum("OrderQty").cast("bigint").alias("units"), F.coalesce(F.sum("LineTotal"), ZERO).alias("revenue"),
+        F.sum("OrderQty").cast("bigint").alias("units"), F.coalesce(F.sum("LineTotal"), _zero()).alias("revenue"),
         F.grouping_id().alias("_g"))
     level = F.when(F.col("_g") == 0, F.lit("subcategory")).when(F.col("_g") == 1, F.lit("category")).otherwise(F.lit("total"))
     return agg.select(level.alias("level"), "category", "subcategory", "units", "revenue")
@@ -363,4 +364,4 @@ def demographic_revenue(headers: DataFrame, details: DataFrame, buyers: DataFram
          .join(p, "PersonID", "left"))
     return (j.groupBy(F.col("IngresoAnual").alias("income"), F.col("Educacion").alias("education"))
             .agg(F.count_distinct("CustomerID").alias("customers"), F.count(F.lit(1)).alias("orders"),
-                 F.coalesce(F.sum("revenue"), ZERO).alias("revenue")))
+                 F.coalesce(F.sum("revenue"), _zero()).alias("revenue")))

@@ -32,5 +32,8 @@ def sf001():
 
 @pytest.fixture(scope="session")
 def odd():
-    return os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd") \
-        if not os.path.isdir(data_dir("odd")) else data_dir("odd")
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    here = data_dir("odd")
+    if os.path.isdir(here):
+        return here
+    return os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd")
