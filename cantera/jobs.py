@@ -121,9 +121,10 @@ def xml_to_json(spark, source_dir):
 # --- warehouse -------------------------------------------------------------------------
 
 def _day_partitioned(df: DataFrame) -> DataFrame:
-    """Adds the stored day column and range-partitions by (day, id): each write task covers a
-    few consecutive days, and a large day is split over several tasks instead of one file."""
-    return df.withColumn(W.DAY, F.to_date("FechaVenta")).repartitionByRange(W.DAY, "VentaID")
+    """Adds the stored day column and rebalances by it before the write: adaptive execution
+    packs small days into one task and splits a large day over several, so files are neither
+    tiny nor huge, with no extra sampling pass over the data."""
+    return W.with_sale_day(df)
 
 
 def _store_table(store: storage.TableStore, df: DataFrame, zone: str, name: str, partitioned: bool) -> DataFrame:

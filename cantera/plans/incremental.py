@@ -62,8 +62,7 @@ def refresh_fact(store: storage.TableStore, headers: DataFrame, details: DataFra
     now = _delivered(headers, details, buyers)
     fact_all = W.fact_sales(headers, details, buyers)
     if not store.exists("staging_zone", name) or not store.exists("staging_zone", seen["headers"]):
-        out = store.replace(fact_all.withColumn(W.DAY, F.to_date("FechaVenta")).repartitionByRange(W.DAY, "VentaID"),
-                            "staging_zone", name, [W.DAY])
+        out = store.replace(W.with_sale_day(fact_all), "staging_zone", name, [W.DAY])
     else:
         new_h = now["headers"].join(store.read("staging_zone", seen["headers"]), ["SalesOrderID", "RevisionNumber"], "left_anti")
         new_l = now["lines"].join(store.read("staging_zone", seen["lines"]), ["SalesOrderDetailID", "SalesOrderID"], "left_anti")
@@ -83,9 +82,9 @@ def refresh_fact(store: storage.TableStore, headers: DataFrame, details: DataFra
         emptied = days.join(fresh.select(W.DAY).distinct(), W.DAY, "left_anti").limit(1).count() > 0
         if emptied:
             full = storage.cut_lineage(fact_all.withColumn(W.DAY, F.to_date("FechaVenta")))
-            store.replace(full.repartitionByRange(W.DAY, "VentaID"), "staging_zone", name, [W.DAY])
+            store.replace(full.hint("rebalance", W.DAY), "staging_zone", name, [W.DAY])
         else:
-            store.overwrite_partitions(fresh.repartitionByRange(W.DAY, "VentaID"), "staging_zone", name, [W.DAY])
+            store.overwrite_partitions(fresh.hint("rebalance", W.DAY), "staging_zone", name, [W.DAY])
         out = store.read("staging_zone", name)
     for k, df in now.items():
         store.replace(storage.cut_lineage(df), "staging_zone", seen[k])

@@ -76,8 +76,10 @@ def shred_survey(df: DataFrame, key: str, shape: X.Shape) -> DataFrame:
 def survey_failures(df: DataFrame, key: str, shape: X.Shape, source: str) -> DataFrame:
     """Documents that are malformed, wrongly rooted or hold a value that does not convert."""
     doc = F.col("Demographics")
+    # The parse sits inside a one-element generator: a filter on its fields cannot be pushed
+    # below it, so the document is parsed once instead of once per field the filter reads.
     parsed = df.where(doc.isNotNull()).select(
-        key, doc, X.parse_strings(doc, shape.elements).alias("_x"), X.root_name(doc).alias("_root"))
+        key, doc, F.explode(F.array(X.parse_strings(doc, shape.elements))).alias("_x"), X.root_name(doc).alias("_root"))
     reason, field = X.failure(F.col("Demographics"), F.col("_x"), F.col("_root"), shape)
     return (parsed.select(F.lit(source).alias("source"), F.col(key).alias("BusinessEntityID"),
                           reason.alias("reason"), field.alias("field"))
@@ -305,5 +307,10 @@ TABLES = [
 DAY = "FechaVentaDia"
 
 
+def with_sale_day(df: DataFrame) -> DataFrame:
+    """The stored form of a sales table: a sale-day column, rebalanced by it for the write."""
+    return df.withColumn(DAY, F.to_date("FechaVenta")).hint("rebalance", DAY)
+
+
 def audit(df: DataFrame, name: str, key: str) -> DataFrame:
     return key_audit(df, name, [key])

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,12 +35,40 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def _session_conf(spark: SparkSession, settings: dict[str, str]):
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 class TableStore:
-    """Parquet tables under ``root/<zone>/<name>``, registered in the session catalog."""
+    """Parquet tables under ``root/<zone>/<name>``, registered in the session catalog.
+
+    Listing a stored table lists its partition folders on the driver up to
+    ``driver_listing_limit`` folders (a day-partitioned table has a few thousand); beyond that
+    Spark's distributed listing job takes over. Partition values are read back as text.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, driver_listing_limit: int = 4096):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.driver_listing_limit = driver_listing_limit
+
+    def _listing(self):
+        current = int(self.spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold", "32"))
+        return _session_conf(self.spark, {
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": str(max(current, self.driver_listing_limit)),
+            "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+        })
 
     def path(self, zone: str, name: str) -> str:
         return f"{self.root}/{zone}/{name}"
@@ -51,7 +80,8 @@ class TableStore:
     def _register(self, zone: str, name: str, partitioned: bool) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {zone}.`{name}`")
         try:
-            self.spark.sql(f"CREATE TABLE {zone}.`{name}` USING parquet LOCATION '{self.path(zone, name)}'")
+            with self._listing():
+                self.spark.sql(f"CREATE TABLE {zone}.`{name}` USING parquet LOCATION '{self.path(zone, name)}'")
         except Exception as exc:  # nothing written yet: the table is registered by its first rows
             if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
@@ -89,7 +119,7 @@ class TableStore:
 
     def exists(self, zone: str, name: str) -> bool:
         try:
-            self.spark.read.format("parquet").load(self.path(zone, name)).schema
+            self.read(zone, name)
             return True
         except Exception as exc:  # missing folder
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
@@ -99,13 +129,8 @@ class TableStore:
     def read(self, zone: str, name: str) -> DataFrame:
         """The stored table; partition values are read back as text (ids such as '007' or
         '201804' must not turn into numbers)."""
-        key = "spark.sql.sources.partitionColumnTypeInference.enabled"
-        before = self.spark.conf.get(key, "true")
-        self.spark.conf.set(key, "false")
-        try:
+        with self._listing():
             return self.spark.read.format("parquet").load(self.path(zone, name))
-        finally:
-            self.spark.conf.set(key, before)
 
 
 def store_for(spark: SparkSession, source_dir: str) -> TableStore:
