@@ -286,11 +286,11 @@ def approx_top_products(details: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts are exact: a grouped count with map-side partial aggregation costs one small shuffle
     (one row per product and task), which is cheaper than a sketch merged on the driver, and it
-    meets any error bound. The total N is a window over the per-product counts, not over lines.
+    meets any error bound. The total N is a scalar subquery.
     """
     counts = details.groupBy("ProductID").agg(F.count(F.lit(1)).alias("lines"))
-    total = F.sum("lines").over(Window.partitionBy(F.lit(0)))
-    return counts.withColumn("_n", total).where(F.col("lines") >= F.col("_n") * share).select("ProductID", "lines")
+    total = details.agg(F.count(F.lit(1))).scalar()  # scalar subquery, computed once
+    return counts.where(F.col("lines") >= total * F.lit(share)).select("ProductID", "lines")
 
 
 APPROX_TOP_PRODUCTS_SQL = """

@@ -265,29 +265,36 @@ def wide_sales(fact: DataFrame, customer: DataFrame, reseller: DataFrame, territ
                seller: DataFrame, product: DataFrame) -> DataFrame:
     """TablonVentas: the fact with each line's product and each dimension embedded as a struct.
 
-    Lines are unnested, enriched with the product and nested again per order; only then are the
-    order-level dimensions joined. Structs are built after the joins, so an unmatched dimension
-    gives a struct of NULL fields rather than a NULL struct. Fan-out of the dimensions is kept.
+    Lines are unnested, enriched with the product and nested again per order, with the lines
+    hash-partitioned by VentaID so the regrouping needs no further shuffle. The four order-level
+    dimensions are joined to a narrow frame of order keys (no line arrays travel through those
+    joins) and attached to the regrouped orders by VentaID. Structs are built after the joins,
+    so an unmatched dimension gives a struct of NULL fields, not a NULL struct; dimension
+    fan-out is kept.
     """
-    scalar = ["VentaID", "FechaVenta", "FlagVentaOnline", "Estado", "ClienteID", "DistribuidorID",
-              "VendedorID", "TerritorioID", "Items", "MontoTotal"]
+    scalar = ["VentaID", "FechaVenta", "FlagVentaOnline", "Estado", "Items", "MontoTotal"]
     exploded = fact.select(*scalar, F.explode("Detalle").alias("_d"))
     prod = product.alias("dp")
     enriched = exploded.join(prod, F.col("_d.ProductoID") == F.col("dp.ProductoID"), "left")
     line = F.struct(F.struct(*[F.col(f"dp.{c}") for c in product.columns]).alias("Producto"),
                     F.col("_d.Cantidad").alias("Cantidad"), F.col("_d.Monto").alias("Monto"))
-    regrouped = enriched.groupBy(*scalar).agg(F.sort_array(F.collect_list(line)).alias("Detalle"))
+    regrouped = (enriched.select(*scalar, line.alias("_line")).repartition("VentaID")
+                 .groupBy(*scalar).agg(F.sort_array(F.collect_list("_line")).alias("Detalle")))
 
-    def embed(df, dim, key, dim_key, name):
+    keys = fact.select("VentaID", "ClienteID", "DistribuidorID", "TerritorioID", "VendedorID")
+
+    def embed(df, dim, key, name):
         d = dim.alias(name)
-        j = df.join(d, df[key] == F.col(f"{name}.{dim_key}"), "left")
+        j = df.join(d, df[key] == F.col(f"{name}.{key}"), "left")
         return j.select(*[df[c] for c in df.columns],
                         F.struct(*[F.col(f"{name}.{c}") for c in dim.columns]).alias(name))
 
-    w = embed(regrouped, customer, "ClienteID", "ClienteID", "Cliente")
-    w = embed(w, reseller, "DistribuidorID", "DistribuidorID", "Distribuidor")
-    w = embed(w, territory, "TerritorioID", "TerritorioID", "Territorio")
-    w = embed(w, seller, "VendedorID", "VendedorID", "Vendedor")
+    dims = embed(keys, customer, "ClienteID", "Cliente")
+    dims = embed(dims, reseller, "DistribuidorID", "Distribuidor")
+    dims = embed(dims, territory, "TerritorioID", "Territorio")
+    dims = embed(dims, seller, "VendedorID", "Vendedor")
+    dims = dims.select("VentaID", "Cliente", "Distribuidor", "Territorio", "Vendedor")
+    w = regrouped.join(dims, "VentaID", "inner")
     return w.select("VentaID", "FechaVenta", "FlagVentaOnline", "Estado", "Items", "MontoTotal", "Detalle",
                     "Cliente", "Distribuidor", "Territorio", "Vendedor")
 
