@@ -273,18 +273,20 @@ def missing_pages(spark, source_dir):
 
 
 def _append_raw(spark, source_dir, df: DataFrame, table: str, quarantine: DataFrame | None, qname: str) -> DataFrame:
-    """Appends ``df`` to a raw observation table under its declared schema, and writes the
-    quarantined rows. Returns the rows this run appended, read back from what was written."""
+    """Appends ``df`` to a raw observation table under its declared schema (never de-duplicating)
+    and its quarantined rows to ``qname``. Each run writes its own ``load_id`` partition once;
+    the rows this run appended are read back from that partition."""
+    import uuid
+
     from cantera.schemas import struct_type
     store = storage.store_for(spark, source_dir)
+    load_id = uuid.uuid4().hex
     schema = struct_type(table)
     typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    batch = storage.TableStore(spark, f"{store.root}/_batches/{table}-{__import__('uuid').uuid4().hex}")
-    written = batch.replace(typed, "raw_zone", table)
-    store.append(written, "raw_zone", table)
+    store.append(typed.withColumn("load_id", F.lit(load_id)), "raw_zone", table, ["load_id"])
     if quarantine is not None:
-        store.append(quarantine, "raw_zone", qname)
-    return written
+        store.append(quarantine.withColumn("load_id", F.lit(load_id)), "raw_zone", qname, ["load_id"])
+    return store.read("raw_zone", table).where(F.col("load_id") == load_id).select(*schema.names)
 
 
 def ingest_daily(spark, source_dir):

@@ -192,7 +192,11 @@ def page_rows(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     keep = list(keep)
     schema = T.StructType(PAGE_ROWS_FIELDS + [pages.schema[k] for k in keep])
-    return pages.select("page_id", "html", *keep).mapInPandas(_page_rows_fn(keep), schema)
+    # Parsing costs far more CPU than moving the text, and a landed page table is often a few
+    # large files: spread the pages over every core (an explicit count, so adaptive execution
+    # does not merge them back into one task), hashed by page_id so a retry sees the same rows.
+    spread = pages.select("page_id", "html", *keep).repartition(pages.sparkSession.sparkContext.defaultParallelism, "page_id")
+    return spread.mapInPandas(_page_rows_fn(keep), schema)
 
 
 def html_tables(pages: DataFrame) -> DataFrame:
