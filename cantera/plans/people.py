@@ -11,8 +11,8 @@ from cantera.plans.orders import orders_with_revenue
 
 
 def normal_email(col):
-    """Trimmed and lower-cased email address; NULL when empty."""
-    return F.nullif(F.lower(F.regexp_replace(col, r"^\s+|\s+$", "")), F.lit(""))
+    """Trimmed (any Unicode white space) and lower-cased email address; NULL when empty."""
+    return F.nullif(F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", "")), F.lit(""))
 
 
 def normal_phone(col):
