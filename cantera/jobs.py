@@ -188,11 +188,13 @@ def fact_lines(spark, source_dir):
 
 
 def wide_sales(spark, source_dir):
-    """The wide table built in memory from the raw tables (not stored; see build_warehouse)."""
+    """The wide table built from the raw tables (not stored; see build_warehouse). The person
+    dimension and the fact each feed two branches, so each is checkpointed once."""
     s = _src(spark, source_dir)
     lk = W.Lookups(s.csv_drops)
-    person = _person(s)
-    return W.wide_sales(W.fact_sales(s.order_headers, s.order_details, s.buyers),
+    person = storage.cut_lineage(_person(s))
+    fact = storage.cut_lineage(W.fact_sales(s.order_headers, s.order_details, s.buyers))
+    return W.wide_sales(fact,
                         W.dim_customer(s.buyers, person), W.dim_reseller(s.stores, s.buyers),
                         W.dim_territory(lk.SalesTerritory), W.dim_seller(lk.SalesPerson, person),
                         W.dim_product(s.products, lk))

@@ -9,8 +9,6 @@ broadcasts them only once their measured size is under the broadcast threshold.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,19 +18,32 @@ from cantera.operators.nested import nest_rows
 from cantera.operators.quality import key_audit
 from cantera.operators.relational import latest_per_key
 from cantera.plans.orders import current_lines, current_orders
-from cantera.sources.csv_drops import lookup_table
+from cantera import storage
+from cantera.schemas import descriptor
+from cantera.sources.csv_drops import csv_records, newest_drops, typed_records
 
 
-@dataclass
 class Lookups:
-    """The small reference tables, each the newest landed CSV file of its name."""
+    """The small reference tables, each the newest landed CSV file of its name.
+
+    The newest drops are parsed once (one Python stage for all of them) and their records
+    checkpointed to the shared folder; each lookup is then a typed projection of those records.
+    """
+
+    def __init__(self, drops: DataFrame):
+        self.drops = drops
+        self._records: DataFrame | None = None
 
-    drops: DataFrame
+    def records(self) -> DataFrame:
+        if self._records is None:
+            self._records = storage.cut_lineage(csv_records(newest_drops(self.drops)))
+        return self._records
 
     def __getattr__(self, table: str) -> DataFrame:
-        if table.startswith("_") or table == "drops":
+        if table.startswith("_") or table in ("drops", "records"):
             raise AttributeError(table)
-        return lookup_table(self.drops, table)
+        rows = self.records().where(F.col("table_name") == table)
+        return typed_records(rows, table).select(*[c.name for c in descriptor(table)])
 
 
 # --- persons -----------------------------------------------------------------------------
