@@ -1,12 +1,16 @@
-"""Connected components by minimum-label propagation, on DataFrames.
-
-The graph is bipartite: entities on one side, shared attribute values (an email, a phone) on the
-other, one edge per (entity, value). No entity pairs are ever formed, so a value shared by a
-huge group costs one edge per member, not members squared. Each round gives every value the
-smallest label of its entities and every entity the smallest label of its values; labels only
-decrease, and after as many rounds as the longest shortest path, every entity holds the
-smallest id of its component. Each round's labels are checkpointed to the shared folder, so the
-lineage stays short and a lost executor costs at most one round.
+"""Connected components on DataFrames, by alternating large-star and small-star rounds.
+
+Input is bipartite: entities on one side, shared attribute values (an email, a phone) on the
+other, one edge per (entity, value). Each value first becomes a star: every member is linked to
+the value's smallest member, so a value shared by a huge group costs one edge per member, never
+members squared. The entity graph is then contracted with the alternating algorithm of Kiveris
+et al. ("Connected Components in MapReduce and Beyond", 2014): a large-star step links every
+larger neighbour of a node to the node's smallest neighbour, a small-star step links every
+smaller neighbour to the smallest of them. Each step is two aggregations and a join; the number
+of rounds grows with log^2 of the component size rather than with its diameter. When a
+large-star step changes nothing, every component is a star around its smallest id.
+Each round's edges are checkpointed to the shared folder, so lineage stays short and a lost
+executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -17,24 +21,48 @@ from pyspark.sql import functions as F
 from cantera import storage
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _symmetric(pairs: DataFrame) -> DataFrame:
+    """Both orientations of each (a, b) edge as (u, v), without self loops or repeats."""
+    both = pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        pairs.select(F.col("b").alias("u"), F.col("a").alias("v")))
+    return both.where(F.col("u") != F.col("v")).distinct()
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    m = e.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("m"))
+    linked = e.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    return _symmetric(linked)
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    low = e.where(F.col("v") < F.col("u"))
+    m = low.groupBy("u").agg(F.min("v").alias("m"))
+    linked = low.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
+        m.select(F.col("u").alias("a"), F.col("m").alias("b")))
+    return _symmetric(linked)
+
+
+def _same(a: DataFrame, b: DataFrame) -> bool:
+    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``nodes(id)`` and ``edges(id, value)`` to ``(id, component)``; component = smallest id.
 
-    Raises if the labels have not settled after ``max_rounds`` rounds (no partial answer).
+    Raises if the graph has not settled after ``max_rounds`` rounds (no partial answer).
     """
-    edges = storage.cut_lineage(edges.select("id", "value").distinct())
-    labels = storage.cut_lineage(nodes.select("id").distinct().withColumn("label", F.col("id")))
+    member = edges.select("id", "value").distinct()
+    root = member.groupBy("value").agg(F.min("id").alias("_root"))
+    star = member.join(root, "value").select(F.col("id").alias("a"), F.col("_root").alias("b"))
+    e = storage.cut_lineage(_symmetric(star))
     for _ in range(max_rounds):
-        value_label = (edges.join(labels, "id").groupBy("value").agg(F.min("label").alias("vlabel")))
-        offered = edges.join(value_label, "value").groupBy("id").agg(F.min("vlabel").alias("offer"))
-        nxt = (labels.join(offered, "id", "left")
-               .select("id", F.least(F.col("label"), F.coalesce("offer", F.col("label"))).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("_changed")))
-        nxt = storage.cut_lineage(nxt)
-        changed = nxt.where(F.col("_changed")).limit(1).count()
-        labels = nxt.select("id", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+        large = storage.cut_lineage(_large_star(e))
+        if _same(large, e):
+            label = e.groupBy("u").agg(F.min("v").alias("_m")).select(
+                F.col("u").alias("id"), F.least("u", "_m").alias("component"))
+            ids = nodes.select("id").distinct()
+            return ids.join(label, "id", "left").select("id", F.coalesce("component", F.col("id")).alias("component"))
+        e = storage.cut_lineage(_small_star(large))
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 

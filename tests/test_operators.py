@@ -135,3 +135,16 @@ def test_distinct_buyers_within_error(spark, sf001):
                                 FROM '{sf001}/order_headers.parquet' GROUP BY 1""").fetchall())
     assert set(got) == set(exact)
     assert all(abs(got[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
+
+
+from hypothesis import given, settings  # noqa: E402
+from hypothesis import strategies as st  # noqa: E402
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 30), st.sampled_from("abcdefghijklmnop")), max_size=40))
+def test_components_property(spark, edges):
+    nodes = spark.createDataFrame([(i,) for i in range(1, 31)], "id long")
+    e = spark.createDataFrame(edges, "id long, value string") if edges else spark.createDataFrame([], "id long, value string")
+    got = {r.id: r.component for r in connected_components(nodes, e).collect()}
+    assert got == _union_find(range(1, 31), edges)
