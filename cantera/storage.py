@@ -136,8 +136,13 @@ class TableStore:
             return self.spark.read.format("parquet").load(self.path(zone, name))
 
 
+# Layout version of stored tables, logs and stream checkpoints; a new layout gets a new folder,
+# so state written by an older layout is never resumed by newer code.
+STORE_VERSION = 1
+
+
 def store_for(spark: SparkSession, source_dir: str) -> TableStore:
     """The warehouse that belongs to one source folder, under the shared root."""
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return TableStore(spark, f"{shared_root(spark)}/cantera-warehouse-{tag}")
+    return TableStore(spark, f"{shared_root(spark)}/cantera-warehouse-{tag}-v{STORE_VERSION}")
 
