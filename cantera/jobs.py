@@ -281,10 +281,11 @@ def _append_raw(spark, source_dir, df: DataFrame, table: str, quarantine: DataFr
     import uuid
 
     from cantera.schemas import struct_type
+    from cantera.sources.csv_drops import enforce_schema
     store = storage.store_for(spark, source_dir)
     load_id = uuid.uuid4().hex
     schema = struct_type(table)
-    typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    typed = enforce_schema(df, table, strict=True).drop("_violation")
     store.append(typed.withColumn("load_id", F.lit(load_id)), "raw_zone", table, ["load_id"])
     if quarantine is not None:
         store.append(quarantine.withColumn("load_id", F.lit(load_id)), "raw_zone", qname, ["load_id"])

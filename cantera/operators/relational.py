@@ -60,3 +60,39 @@ def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def left_expand(parent: DataFrame, child: DataFrame, on) -> DataFrame:
+    """One-to-many left join: each parent row repeats per child row; childless parents stay once."""
+    return parent.join(child, on, "left")
+
+
+def left_join_where(df: DataFrame, other: DataFrame, on: Column, pred: Column) -> DataFrame:
+    """Left join whose ON clause carries an extra predicate on ``other``. Unlike a filter after
+    the join, rows of ``df`` without a qualifying match are kept once (it is not an anti-join)."""
+    return df.join(other, on & pred, "left")
+
+
+def join_latest(df: DataFrame, history: DataFrame, key: str, order: Sequence[Column], on: Column | None = None) -> DataFrame:
+    """Attaches each key's newest history row (first under ``order``); no time bound."""
+    latest = latest_per_key(history, [key], order)
+    return df.join(latest, on if on is not None else key, "left")
+
+
+def group_totals(df: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
+    """Row count and exact sum per group; NULL keys form their own groups."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.sum(amount).alias("total"))
+
+
+def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]], keep: Sequence[str]) -> DataFrame:
+    """Left-joins each dimension on its key and embeds it as a struct named ``name``.
+
+    ``dims`` holds (dimension, key column shared by fact and dimension, struct name). The struct
+    is built after the join, so an unmatched dimension gives a struct of NULL fields.
+    """
+    out = fact
+    for dim, key, name in dims:
+        d = dim.alias(name)
+        j = out.join(d, out[key] == F.col(f"{name}.{key}"), "left")
+        out = j.select(*[out[c] for c in out.columns], F.struct(*[F.col(f"{name}.{c}") for c in dim.columns]).alias(name))
+    return out.select(*keep, *[name for _, _, name in dims])

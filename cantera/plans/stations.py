@@ -113,13 +113,18 @@ def page_quarantine(pages: DataFrame) -> DataFrame:
     return out.where(F.col("reason").isNotNull())
 
 
+def stack_pairs(rows: DataFrame, n_pairs: int) -> DataFrame:
+    """Side-by-side (key, value) cell pairs stacked into rows: ``pair`` is the pair's index and
+    ``kv`` the struct (k, v) of cells 2*pair and 2*pair + 1."""
+    pairs = F.array(*[F.struct(_cell(2 * p).alias("k"), _cell(2 * p + 1).alias("v")) for p in range(n_pairs)])
+    return rows.select(*[c for c in rows.columns if c != "cells"], F.posexplode(pairs).alias("pair", "kv"))
+
+
 def station_metadata(pages: DataFrame) -> DataFrame:
     """Key/value rows of table 0 of every usable page: pairs (0,1), (2,3), (4,5) of each row after
     the first, stacked pair by pair; the last row of the third pair is left out (3n - 1 rows)."""
     rows = page_rows(pages).where((F.col("n_tables") >= 2) & (F.col("table_idx") == 0) & (F.col("row_idx") >= 1))
-    n = F.col("n_rows") - 1
-    pairs = F.array(*[F.struct(_cell(2 * p).alias("k"), _cell(2 * p + 1).alias("v")) for p in range(3)])
-    stacked = rows.select("page_id", "row_idx", n.alias("n"), F.posexplode(pairs).alias("pair", "kv"))
+    stacked = stack_pairs(rows.select("page_id", "row_idx", (F.col("n_rows") - 1).alias("n"), "cells"), 3)
     j = F.col("row_idx") - 1
     kept = stacked.where(~((F.col("pair") == 2) & (j == F.col("n") - 1)))
     return kept.select(
@@ -155,6 +160,14 @@ def request_manifest(drops: DataFrame, start: str = "2017-01-01", end: str = "20
                        station_url(F.col("station_id"), month, F.col("cate_esta"), F.col("alt")).alias("url"))
 
 
+def landed_pages(manifest: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each request with its landed pages (one row per page; a request with none keeps one row
+    with ``missing`` true). Pages of stations or months not requested drop out."""
+    p = pages.select("station_id", "month", "page_id", "cate_esta", "fetched_at", "html")
+    m = manifest.drop("cate_esta") if "cate_esta" in manifest.columns else manifest
+    return m.join(p, ["station_id", "month"], "left").withColumn("missing", F.col("page_id").isNull())
+
+
 def page_tables(pages: DataFrame) -> DataFrame:
     """Per landed page: page_id, station_id, month, fetched_at and n_tables (NULL for NULL html)."""
     parsed = page_rows(pages, keep=PAGE_COLS)
@@ -183,8 +196,8 @@ def newest_usable_rows(parsed: DataFrame) -> DataFrame:
 def backfill_values(drops: DataFrame, pages: DataFrame, codes: dict = BACKFILL_CODES) -> DataFrame:
     """Typed daily rows (with ``_problem``) of the chosen page of every 'CP' request."""
     req = request_manifest(drops).where(F.col("cate_esta") == "CP").select("station_id", "month")
-    cp = pages.where(F.col("cate_esta") == "CP").join(req, ["station_id", "month"], "left_semi")
-    chosen = newest_usable_rows(page_rows(cp, keep=PAGE_COLS))
+    landed = landed_pages(req, pages.where(F.col("cate_esta") == "CP")).where(~F.col("missing"))
+    chosen = newest_usable_rows(page_rows(landed.select("page_id", "html", *PAGE_COLS), keep=PAGE_COLS))
     return daily_values(data_rows(chosen, "CP"), codes)
 
 

@@ -16,7 +16,7 @@ from cantera.functions import xml as X
 from cantera.functions.text import full_name
 from cantera.operators.nested import nest_rows
 from cantera.operators.quality import key_audit
-from cantera.operators.relational import latest_per_key
+from cantera.operators.relational import latest_per_key, left_join_where, star_join
 from cantera.plans.orders import current_lines, current_orders
 from cantera import storage
 from cantera.schemas import descriptor
@@ -173,8 +173,8 @@ def dim_reseller(stores: DataFrame, buyers: DataFrame) -> DataFrame:
     """DimDistribuidor: each store, repeated once per store-only account (kept once if none)."""
     shredded = shred_survey(stores.select("BusinessEntityID", "Name", "Demographics"), "BusinessEntityID", X.STORE_SURVEY)
     s = stores.select("BusinessEntityID", "Name").join(shredded, "BusinessEntityID", "left")
-    acct = buyers.where(F.col("PersonID").isNull()).select(F.col("StoreID").alias("_sid"))
-    out = s.join(acct, s.BusinessEntityID == acct._sid, "left")
+    acct = buyers.select(F.col("StoreID").alias("_sid"), F.col("PersonID").alias("_pid"))
+    out = left_join_where(s, acct, s.BusinessEntityID == acct._sid, acct._pid.isNull())
     return out.select(F.col("BusinessEntityID").alias("DistribuidorID"), F.col("Name").alias("Distribuidor"),
                       *[f[1] for f in X.STORE_SURVEY.fields])
 
@@ -293,18 +293,9 @@ def wide_sales(fact: DataFrame, customer: DataFrame, reseller: DataFrame, territ
                  .groupBy(*scalar).agg(F.sort_array(F.collect_list("_line")).alias("Detalle")))
 
     keys = fact.select("VentaID", "ClienteID", "DistribuidorID", "TerritorioID", "VendedorID")
-
-    def embed(df, dim, key, name):
-        d = dim.alias(name)
-        j = df.join(d, df[key] == F.col(f"{name}.{key}"), "left")
-        return j.select(*[df[c] for c in df.columns],
-                        F.struct(*[F.col(f"{name}.{c}") for c in dim.columns]).alias(name))
-
-    dims = embed(keys, customer, "ClienteID", "Cliente")
-    dims = embed(dims, reseller, "DistribuidorID", "Distribuidor")
-    dims = embed(dims, territory, "TerritorioID", "Territorio")
-    dims = embed(dims, seller, "VendedorID", "Vendedor")
-    dims = dims.select("VentaID", "Cliente", "Distribuidor", "Territorio", "Vendedor")
+    dims = star_join(keys, [(customer, "ClienteID", "Cliente"), (reseller, "DistribuidorID", "Distribuidor"),
+                            (territory, "TerritorioID", "Territorio"), (seller, "VendedorID", "Vendedor")],
+                     keep=["VentaID"])
     w = regrouped.join(dims, "VentaID", "inner")
     return w.select("VentaID", "FechaVenta", "FlagVentaOnline", "Estado", "Items", "MontoTotal", "Detalle",
                     "Cliente", "Distribuidor", "Territorio", "Vendedor")

@@ -105,6 +105,32 @@ def typed_records(records: DataFrame, table: str) -> DataFrame:
     )
 
 
+def enforce_schema(df: DataFrame, table: str, strict: bool = False) -> DataFrame:
+    """Types the columns of ``df`` by ``table``'s declared schema and adds ``_violation``.
+
+    Text columns are converted with guarded casts, typed columns are cast. ``_violation`` names
+    the first NULL in a REQUIRED column or value that does not convert. With ``strict`` a
+    violating row fails the job (``raise_error``), so a bad load is never written.
+    """
+    cols = descriptor(table)
+    typed, checks = [], []
+    for c in cols:
+        src = F.col(f"`{c.name}`")
+        is_text = isinstance(df.schema[c.name].dataType, T.StringType)
+        value = typed_value(src, c.kind) if is_text else src.cast(c.spark_type)
+        typed.append((c.name, value))
+        if c.required:
+            checks.append(F.when(src.isNull(), F.lit(f"{c.name}: required")))
+        checks.append(F.when(src.isNotNull() & value.isNull(), F.lit(f"{c.name}: type")))
+    violation = F.coalesce(*checks)
+    out = [v.alias(n) for n, v in typed]
+    if strict:
+        guard = F.when(violation.isNull(), typed[0][1]).otherwise(
+            F.raise_error(F.concat(F.lit(f"{table}: "), violation)).cast(cols[0].spark_type))
+        out[0] = guard.alias(cols[0].name)
+    return df.select(*out, violation.alias("_violation"))
+
+
 def lookup_table(drops: DataFrame, table: str) -> DataFrame:
     """The newest landed file of ``table``, typed by its declared schema (bad values read NULL)."""
     newest = newest_drops(drops.where(F.col("table_name") == table))
@@ -131,7 +157,7 @@ def load_csv(spark: SparkSession, path: str, table: str, multi_line: bool = True
     return typed_records(records, table)
 
 
-__all__ = ["csv_records", "newest_drops", "typed_records", "lookup_table", "load_csv", "struct_type"]
+__all__ = ["csv_records", "newest_drops", "typed_records", "enforce_schema", "lookup_table", "load_csv", "struct_type"]
 
 
 # Python workers receive the parsing code by value, whatever their import path.
