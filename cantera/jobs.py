@@ -12,9 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cantera import storage
+from cantera.functions.text import BACKFILL_CODES, CODES_AS_NULL
 from cantera.functions.xml import PERSON_SURVEY, STORE_SURVEY
-from cantera.plans import sales, warehouse as W
+from cantera.plans import audits as AU
+from cantera.plans import incremental as INC
+from cantera.plans import people as PE
+from cantera.plans import sales
+from cantera.plans import stations as ST
+from cantera.plans import warehouse as W
+from cantera.plans import weather as WX
+from cantera.plans.raw_load import load_raw_zone as _load_raw_zone
+from cantera.schemas import EXPORT_TABLES
+from cantera.sources import html_pages
 from cantera.sources.tables import Sources
+from cantera.streaming import ingest as SI
 
 
 def _src(spark: SparkSession, source_dir: str) -> Sources:
@@ -248,10 +259,6 @@ def build_warehouse(spark, source_dir, store: storage.TableStore | None = None,
 
 # --- stations --------------------------------------------------------------------------
 
-from cantera.functions.text import ANALYSIS_CODES, BACKFILL_CODES, CODES_AS_NULL  # noqa: E402
-from cantera.plans import stations as ST  # noqa: E402
-from cantera.sources import html_pages  # noqa: E402
-
 
 def html_tables(spark, source_dir):
     return html_pages.html_tables(_src(spark, source_dir).station_pages)
@@ -322,9 +329,6 @@ def daily_coverage(spark, source_dir):
     return ST.daily_coverage(backfill_daily(spark, source_dir))
 
 
-from cantera.plans import weather as WX  # noqa: E402
-
-
 def _obs(spark, source_dir):
     return WX.observations(_src(spark, source_dir).station_pages)
 
@@ -375,10 +379,6 @@ def export_station_csv(spark, source_dir, path: str | None = None):
 
 # --- raw zone, audits and remaining reports ---------------------------------------------
 
-from cantera.plans import audits as AU  # noqa: E402
-from cantera.plans.raw_load import load_raw_zone as _load_raw_zone  # noqa: E402
-from cantera.schemas import EXPORT_TABLES  # noqa: E402
-
 
 def load_raw_zone(spark, source_dir):
     s = _src(spark, source_dir)
@@ -430,8 +430,6 @@ def current_order_headers(spark, source_dir, store: storage.TableStore | None =
 
 # --- streams ---------------------------------------------------------------------------
 
-from cantera.streaming import ingest as SI  # noqa: E402
-
 
 def stream_daily_ingest(spark, source_dir, store: storage.TableStore | None = None):
     s = _src(spark, source_dir)
@@ -454,8 +452,6 @@ def stream_order_revisions(spark, source_dir, store: storage.TableStore | None =
 
 # --- resumable and incremental jobs ---------------------------------------------------
 
-from cantera.plans import incremental as INC  # noqa: E402
-
 
 def resume_backfill(spark, source_dir, store: storage.TableStore | None = None):
     s = _src(spark, source_dir)
@@ -473,8 +469,6 @@ def incremental_fact_refresh(spark, source_dir, store: storage.TableStore | None
 
 # --- people ----------------------------------------------------------------------------
 
-from cantera.plans import people as PE  # noqa: E402
-
 
 def person_match_components(spark, source_dir):
     s = _src(spark, source_dir)
