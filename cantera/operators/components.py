@@ -7,8 +7,8 @@ members squared. The entity graph is then contracted with the alternating algori
 et al. ("Connected Components in MapReduce and Beyond", 2014): a large-star step links every
 larger neighbour of a node to the node's smallest neighbour, a small-star step links every
 smaller neighbour to the smallest of them. Each step is two aggregations and a join; the number
-of rounds grows with log^2 of the component size rather than with its diameter. When a
-large-star step changes nothing, every component is a star around its smallest id.
+of rounds grows with log^2 of the component size rather than with its diameter. When a round
+(large-star then small-star) changes nothing, every component is a star around its smallest id.
 Each round's edges are checkpointed to the shared folder, so lineage stays short and a lost
 executor costs at most one round.
 """
@@ -56,13 +56,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     star = member.join(root, "value").select(F.col("id").alias("a"), F.col("_root").alias("b"))
     e = storage.cut_lineage(_symmetric(star))
     for _ in range(max_rounds):
-        large = storage.cut_lineage(_large_star(e))
-        if _same(large, e):
+        nxt = storage.cut_lineage(_small_star(storage.cut_lineage(_large_star(e))))
+        if _same(nxt, e):
+            # A round that changes nothing leaves every component a star around its smallest id.
             label = e.groupBy("u").agg(F.min("v").alias("_m")).select(
                 F.col("u").alias("id"), F.least("u", "_m").alias("component"))
             ids = nodes.select("id").distinct()
             return ids.join(label, "id", "left").select("id", F.coalesce("component", F.col("id")).alias("component"))
-        e = storage.cut_lineage(_small_star(large))
+        e = nxt
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 

@@ -139,6 +139,12 @@ def test_distinct_buyers_within_error(spark, sf001):
     assert all(abs(got[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
 
 
+def test_components_two_branches(spark):
+    nodes = spark.createDataFrame([(i,) for i in range(1, 4)], "id long")
+    e = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a"), (3, "b")], "id long, value string")
+    assert {r.id: r.component for r in connected_components(nodes, e).collect()} == {1: 1, 2: 1, 3: 1}
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 30), st.sampled_from("abcdefghijklmnop")), max_size=40))
 def test_components_property(spark, edges):
