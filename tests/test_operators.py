@@ -152,3 +152,18 @@ def test_components_property(spark, edges):
     e = spark.createDataFrame(edges, "id long, value string") if edges else spark.createDataFrame([], "id long, value string")
     got = {r.id: r.component for r in connected_components(nodes, e).collect()}
     assert got == _union_find(range(1, 31), edges)
+
+
+def test_fact_ignores_partitioning_and_totals_match_lines(spark, sf001):
+    h = spark.read.parquet(f"{sf001}/order_headers.parquet")
+    d = spark.read.parquet(f"{sf001}/order_details.parquet")
+    b = spark.read.parquet(f"{sf001}/buyers.parquet")
+    cols = W.FACT_KEYS + ["Items", "MontoTotal", "Detalle"]
+    a = W.fact_sales(h, d, b).select(*cols)
+    other = W.fact_sales(h.repartition(5, "CustomerID"), d.repartition(3).orderBy("LineTotal"), b.repartition(2)).select(*cols)
+    assert a.exceptAll(other).count() == 0 and other.exceptAll(a).count() == 0
+    lines = a.select("VentaID", "MontoTotal", F.aggregate(
+        "Detalle", F.lit(0).cast("decimal(38,9)"),
+        lambda acc, x: (acc + F.coalesce(x["Monto"], F.lit(0).cast("decimal(38,9)"))).cast("decimal(38,9)")
+    ).alias("_sum"))
+    assert lines.where(F.col("MontoTotal").isNotNull() & (F.col("MontoTotal") != F.col("_sum"))).count() == 0
