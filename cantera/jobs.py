@@ -317,7 +317,7 @@ def ingest_hourly(spark, source_dir):
     v = storage.cut_lineage(ST.hourly_values(ST.data_rows(ST.parsed_pages(s.station_pages, "EMA"), "EMA")))
     ok = v.where(F.col("_problem").isNull()).select(*ST.HOURLY_COLUMNS)
     bad = v.where(F.col("_problem").isNotNull()).select("page_id", "row_idx", F.col("_problem").alias("reason"))
-    return _append_raw(spark, source_dir, ok, "senami_data", bad, "senami_data_quarantine")
+    return _append_raw(spark, source_dir, ok, "estacion_automatica", bad, "estacion_automatica_quarantine")
 
 
 def backfill_daily(spark, source_dir):

@@ -38,7 +38,7 @@ DECLARED = {
     "stations": "station_id string!, alt string!, cate_esta string!",
     # Raw observation tables written by the station ingests.
     "estacion_convencional": "station_id string, date string, temperature_max float, temperature_min float, humidity float, precipitation float",
-    "senami_data": "station_id string, date string, hour string, temperature num, precipitation num, humidity num, wind_direction num, wind_velocity num",
+    "estacion_automatica": "station_id string, date string, hour string, temperature num, precipitation num, humidity num, wind_direction num, wind_velocity num",
 }
 
 # Which landed Parquet table holds the export of each source-system table.

@@ -138,7 +138,7 @@ class TableStore:
 
 # Layout version of stored tables, logs and stream checkpoints; a new layout gets a new folder,
 # so state written by an older layout is never resumed by newer code.
-STORE_VERSION = 1
+STORE_VERSION = 2
 
 
 def store_for(spark: SparkSession, source_dir: str) -> TableStore:
