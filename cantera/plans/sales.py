@@ -161,7 +161,7 @@ def top_products_by_revenue(headers: DataFrame, details: DataFrame, products: Da
     top = per_product.orderBy(F.col("revenue").desc(), F.col("ProductID").asc()).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("revenue").desc(), F.col("ProductID").asc())))
     names = products.select("ProductID", F.col("Name").alias("name"))
-    return ranked.join(F.broadcast(names), "ProductID", "left").select(
+    return ranked.join(names, "ProductID", "left").select(
         F.col("rank").cast("bigint"), "ProductID", "name", "units", "revenue")
 
 

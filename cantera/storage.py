@@ -1,8 +1,8 @@
 """Where stored tables, checkpoints and quarantines live.
 
-Everything is written under one shared folder. By default it is the folder the cluster names in
-``spark.checkpoint.dir``; only when a session has none (a local test session, say) a fresh one is
-created and set on the session. Tables are Parquet folders registered in the session catalog under
+Everything is written under one shared folder: the folder the cluster names in
+``spark.checkpoint.dir``. Only when a session has none, a fresh folder under the session's
+table location (``spark.sql.warehouse.dir``) is used and set on the session. Tables are Parquet folders registered in the session catalog under
 their zone (``raw_zone``, ``staging_zone``, ``analytics_zone``).
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,9 @@ def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set to a fresh one if the session has none."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="cantera-")
+        # The session's table location is shared storage on a cluster; a run gets its own folder.
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{base}/_cantera_checkpoints/{uuid.uuid4().hex}"
         try:
             spark.conf.set("spark.checkpoint.dir", root)
         except Exception:  # a session may refuse core settings at runtime; the context keeps it
