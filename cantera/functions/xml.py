@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,6 +127,15 @@ def failure(doc: Column, parsed: Column, root: Column, shape: Shape) -> tuple[Co
     return reason, field
 
 
+def element_names(docs: DataFrame, col: str) -> list[str]:
+    """Every element name (prefix dropped) used in the documents of ``col``, found with one
+    distributed regular-expression pass; the list is the vocabulary of the document type, so it
+    stays small however many documents there are."""
+    unprefixed = _unprefixed(F.col(col))
+    names = docs.select(F.explode(F.regexp_extract_all(unprefixed, F.lit(r"<([A-Za-z_][\w.\-]*)[\s/>]"), 1)).alias("n"))
+    return sorted(r[0] for r in names.distinct().collect())
+
+
 def to_json_text(parsed: Column, root: Column, shape: Shape) -> Column:
     """``{ROOT: {FIELD: {"_text": TEXT}}}`` for a well-formed document; empty fields are left out."""
     members = [

@@ -103,10 +103,18 @@ def survey_quarantine(persons: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def xml_to_json(persons: DataFrame) -> DataFrame:
+    """``{ROOT: {FIELD: {"_text": TEXT}}}`` per document, for every direct child of the root.
+
+    The fields are all element names found in the documents (one regex pass), so children
+    outside the declared survey fields are kept too; names that are not direct children of a
+    document read NULL there and are left out, like empty children.
+    """
     doc = F.col("Demographics")
-    parsed = persons.select("BusinessEntityID", X.parse_strings(doc, X.PERSON_SURVEY.elements).alias("_x"),
+    names = X.element_names(persons.where(doc.isNotNull()), "Demographics") or X.PERSON_SURVEY.elements
+    shape = X.Shape("", tuple((n, n, "string") for n in names))
+    parsed = persons.select("BusinessEntityID", X.parse_strings(doc, shape.elements).alias("_x"),
                             X.root_name(doc).alias("_root"))
-    return parsed.select("BusinessEntityID", X.to_json_text(F.col("_x"), F.col("_root"), X.PERSON_SURVEY).alias("json"))
+    return parsed.select("BusinessEntityID", X.to_json_text(F.col("_x"), F.col("_root"), shape).alias("json"))
 
 
 PERSON_COLUMNS = [

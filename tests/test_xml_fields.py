@@ -55,7 +55,36 @@ def test_json_text(spark):
     assert doc["IndividualSurvey"]["TotalChildren"] == {"_text": "007"}
     assert "Gender" not in doc["IndividualSurvey"]
     assert rows[2] is None and rows[3] is None
-    assert list(json.loads(rows[4])) == ["StoreSurvey"]
+    assert json.loads(rows[4]) == {"StoreSurvey": {"TotalChildren": {"_text": "5"}}}
+
+
+def test_json_keeps_undeclared_children(spark):
+    import json
+    # Made-up document with a child outside the declared survey fields.
+    df = spark.createDataFrame([(1, "<IndividualSurvey><Hobby> chess </Hobby><Gender>F</Gender></IndividualSurvey>")],
+                               "BusinessEntityID long, Demographics string")
+    doc = json.loads(W.xml_to_json(df).collect()[0].json)
+    assert doc == {"IndividualSurvey": {"Hobby": {"_text": "chess"}, "Gender": {"_text": "F"}}}
+
+
+def test_json_matches_standard_parser(spark, sf001):
+    import json
+    persons = spark.read.parquet(f"{sf001}/persons.parquet")
+    got = {r.BusinessEntityID: r.json for r in W.xml_to_json(persons).collect()}
+    for pid, doc in duckdb.sql(f"SELECT BusinessEntityID, Demographics FROM '{sf001}/persons.parquet'").fetchall():
+        try:
+            root = ET.fromstring(doc) if doc is not None else None
+        except ET.ParseError:
+            root = None
+        if root is None:
+            assert got[pid] is None, pid
+            continue
+        fields = {}
+        for ch in root:
+            text = (ch.text or "").strip(" \t\n\r")
+            if text:
+                fields[ch.tag.split("}")[-1]] = {"_text": text}
+        assert json.loads(got[pid]) == {root.tag.split("}")[-1]: fields}, pid
 
 
 def _expected(doc, shape):
