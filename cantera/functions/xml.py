@@ -146,3 +146,8 @@ def to_json_text(parsed: Column, root: Column, shape: Shape) -> Column:
     body = F.create_map(root, F.struct(*members))
     ok = parsed.isNotNull() & parsed.getField(CORRUPT).isNull() & root.isNotNull()
     return F.when(ok, F.to_json(body))
+
+
+def json_path(col: Column, path: str) -> Column:
+    """A scalar at ``path`` of JSON text, unquoted; NULL when the path is missing."""
+    return F.get_json_object(col, path)

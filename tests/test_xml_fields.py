@@ -4,6 +4,7 @@ import xml.etree.ElementTree as ET
 from decimal import Decimal
 
 import duckdb
+from pyspark.sql import functions as F
 
 from cantera.functions import xml as X
 from cantera.plans import warehouse as W
@@ -136,3 +137,13 @@ def test_sql_functions(spark):
         "SELECT BusinessEntityID, staging_zone.shred_person_survey(Demographics) FROM survey_docs").collect()}
     assert rows[1].TotalHijos == 7 and rows[1].Profesion == "Técnico & Diseño"
     assert rows[2] is None and rows[4] is None
+
+
+def test_shred_equals_json_then_path(spark, sf001):
+    persons = spark.read.parquet(f"{sf001}/persons.parquet")
+    shredded = W.shred_survey(persons, "BusinessEntityID", X.PERSON_SURVEY)
+    js = W.xml_to_json(persons)
+    texts = js.select("BusinessEntityID", *[
+        X.cast_field(F.nullif(X.json_path(F.col("json"), f"$.IndividualSurvey.{e}._text"), F.lit("")), kind).alias(name)
+        for e, name, kind in X.PERSON_SURVEY.fields])
+    assert shredded.exceptAll(texts).count() == 0 and texts.exceptAll(shredded).count() == 0
