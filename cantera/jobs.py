@@ -362,6 +362,10 @@ def hourly_to_daily(spark, source_dir):
     return WX.hourly_to_daily(hourly).select("station_id", "date", "tmax", "tmin", "precip", "avg_wind", "hours")
 
 
+def hourly_gaps(spark, source_dir):
+    return WX.hourly_gaps(WX.hourly_observations(_src(spark, source_dir).station_pages))
+
+
 def merge_daily_observations(spark, source_dir, store: storage.TableStore | None = None):
     """Upserts every 'CP' page's daily rows into the keyed target (newest fetch wins)."""
     from cantera.plans.merge import merge_daily

@@ -98,3 +98,27 @@ def hourly_to_daily(hourly: DataFrame) -> DataFrame:
             .agg(F.max("temperature").alias("tmax"), F.min("temperature").alias("tmin"),
                  F.sum("precipitation").alias("precip"), F.avg(F.col("wind_velocity").cast("double")).alias("avg_wind"),
                  F.count(F.lit(1)).alias("hours")))
+
+
+def _hour_index(date: str, hour: str):
+    """Hours since 1970-01-01 00:00 of a (yyyy/MM/dd, HH:mm) reading, time-zone free."""
+    day = F.try_to_timestamp(F.col(date), F.lit("yyyy/MM/dd")).cast("date")
+    hh = F.regexp_extract(F.col(hour), r"^(\d{1,2}):\d{2}$", 1)
+    return F.when(hh != "", F.datediff(day, F.lit("1970-01-01").cast("date")) * 24 + hh.cast("int"))
+
+
+def _hour_start(index):
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(index / 24).cast("int"))
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.pmod(index, F.lit(24)),
+                                F.lit(0), F.lit(0))
+
+
+def hourly_gaps(hourly: DataFrame) -> DataFrame:
+    """Runs of clock hours with no reading, per automatic station, between its first and last
+    reading: gap_start, gap_end (first and last missing hour) and hours (run length)."""
+    idx = hourly.select("station_id", _hour_index("date", "hour").alias("h")).where(F.col("h").isNotNull()).distinct()
+    w = Window.partitionBy("station_id").orderBy("h")
+    nxt = idx.select("station_id", "h", F.lead("h").over(w).alias("_next")).where(F.col("_next") - F.col("h") > 1)
+    return nxt.select("station_id", _hour_start(F.col("h") + 1).alias("gap_start"),
+                      _hour_start(F.col("_next") - 1).alias("gap_end"),
+                      (F.col("_next") - F.col("h") - 1).cast("bigint").alias("hours"))

@@ -69,3 +69,27 @@ def test_url_and_manifest_months(spark):
 def test_newest_usable_page_wins(spark):
     rows = ST.newest_usable_rows(ST.page_rows(_pages(spark).where("cate_esta = 'CP'"), keep=ST.PAGE_COLS))
     assert {r.page_id for r in rows.collect()} == {2}
+
+
+def test_hourly_gaps_against_brute_force(spark, sf001):
+    import datetime as dt
+
+    from cantera.plans import weather as WX
+    pages = spark.read.parquet(f"{sf001}/station_pages.parquet")
+    hourly = WX.hourly_observations(pages)
+    got = sorted((r.station_id, r.gap_start, r.gap_end, r.hours) for r in WX.hourly_gaps(hourly).collect())
+    seen = {}
+    for r in hourly.select("station_id", "date", "hour").collect():
+        try:
+            t = dt.datetime.strptime(f"{r.date} {r.hour}", "%Y/%m/%d %H:%M").replace(minute=0)
+        except (TypeError, ValueError):
+            continue
+        seen.setdefault(r.station_id, set()).add(t)
+    expected = []
+    for sid, hours in seen.items():
+        ordered = sorted(hours)
+        for a, b in zip(ordered, ordered[1:]):
+            n = int((b - a).total_seconds() // 3600) - 1
+            if n > 0:
+                expected.append((sid, a + dt.timedelta(hours=1), b - dt.timedelta(hours=1), n))
+    assert got == sorted(expected) and got
