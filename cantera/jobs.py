@@ -39,6 +39,11 @@ def sales_by_day(spark, source_dir):
     return sales.sales_by_day(s.order_headers, s.order_details)
 
 
+def order_status_by_month(spark, source_dir):
+    s = _src(spark, source_dir)
+    return sales.order_status_by_month(s.order_headers, s.order_details)
+
+
 def customer_lifetime_value(spark, source_dir):
     s = _src(spark, source_dir)
     return sales.customer_lifetime_value(s.order_headers, s.order_details)

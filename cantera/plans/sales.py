@@ -365,3 +365,23 @@ def demographic_revenue(headers: DataFrame, details: DataFrame, buyers: DataFram
     return (j.groupBy(F.col("IngresoAnual").alias("income"), F.col("Educacion").alias("education"))
             .agg(F.count_distinct("CustomerID").alias("customers"), F.count(F.lit(1)).alias("orders"),
                  F.coalesce(F.sum("revenue"), _zero()).alias("revenue")))
+
+
+def order_status_by_month(headers: DataFrame, details: DataFrame) -> DataFrame:
+    """Current orders per month of OrderDate and Status, with their value (exact TotalDue sum),
+    revenue of their lines and how many are not yet shipped (NULL ShipDate)."""
+    o = orders_with_revenue(headers, details, ["OrderDate", "Status", "TotalDue", "ShipDate"])
+    return (o.groupBy(F.date_format("OrderDate", "yyyy-MM").alias("month"), "Status")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("TotalDue").alias("value"),
+                 F.coalesce(F.sum("revenue"), _zero()).alias("revenue"),
+                 F.count_if(F.col("ShipDate").isNull()).alias("unshipped")))
+
+
+ORDER_STATUS_BY_MONTH_SQL = "WITH " + ORDERS_CTE + """
+SELECT strftime(o.OrderDate, '%Y-%m') AS month, o.Status, count(*) AS orders,
+       CAST(sum(o.TotalDue) AS DECIMAL(38,9)) AS value,
+       CAST(coalesce(sum(t.revenue), 0) AS DECIMAL(38,9)) AS revenue,
+       CAST(count(*) FILTER (WHERE o.ShipDate IS NULL) AS BIGINT) AS unshipped
+FROM current_orders o LEFT JOIN order_totals t USING (SalesOrderID)
+GROUP BY 1, 2
+"""

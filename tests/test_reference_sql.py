@@ -15,6 +15,7 @@ CASES = {
     "raw_key_audit": (jobs.raw_key_audit, audits.RAW_KEY_AUDIT_SQL),
     "current_order_headers": (jobs.current_order_headers, sales.CURRENT_ORDER_HEADERS_SQL),
     "sales_by_day": (jobs.sales_by_day, sales.SALES_BY_DAY_SQL),
+    "order_status_by_month": (jobs.order_status_by_month, sales.ORDER_STATUS_BY_MONTH_SQL),
     "stream_order_revisions": (jobs.stream_order_revisions, sales.SALES_BY_DAY_SQL),
     "customer_lifetime_value": (jobs.customer_lifetime_value, sales.CUSTOMER_LIFETIME_VALUE_SQL),
     "online_share_by_month": (jobs.online_share_by_month, sales.ONLINE_SHARE_BY_MONTH_SQL),
