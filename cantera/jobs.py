@@ -277,6 +277,10 @@ def page_quarantine(spark, source_dir):
     return ST.page_quarantine(_src(spark, source_dir).station_pages)
 
 
+def station_quality_by_month(spark, source_dir):
+    return ST.station_quality_by_month(_src(spark, source_dir).station_pages)
+
+
 def request_manifest(spark, source_dir):
     return ST.request_manifest(_src(spark, source_dir).csv_drops)
 

@@ -216,3 +216,21 @@ def newest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per key the row of the page with the latest fetched_at (ties: higher page_id)."""
     w = Window.partitionBy(*keys).orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+def station_quality_by_month(pages: DataFrame) -> DataFrame:
+    """Per station, kind and page month, over every landed fetch and from one parse: pages,
+    usable pages (two tables or more), data rows of the observation table, rows quarantined
+    ('width' or 'cell') and daily measure cells read as codes ('S/D' or 'T')."""
+    parsed = parsed_pages(pages)
+    ti, ri, nt, kind = F.col("table_idx"), F.col("row_idx"), F.col("n_tables"), F.col("cate_esta")
+    is_data = (nt >= 2) & (ti == 1) & (
+        ((kind == "CP") & (ri >= LAYOUT["CP"][0])) | ((kind == "EMA") & (ri >= LAYOUT["EMA"][0])))
+    problem = F.when(kind == "CP", _row_problem("CP", BACKFILL_CODES)).when(kind == "EMA", _row_problem("EMA", {}))
+    codes = sum(F.when(_cell(i).isin(list(BACKFILL_CODES)), 1).otherwise(0) for i in range(1, 5))
+    return (parsed.groupBy("station_id", "cate_esta", "month")
+            .agg(F.count_distinct("page_id").alias("pages"),
+                 F.count_distinct(F.when(nt >= 2, F.col("page_id"))).alias("usable_pages"),
+                 F.count_if(is_data).alias("rows"),
+                 F.count_if(is_data & problem.isNotNull()).alias("quarantined"),
+                 F.coalesce(F.sum(F.when(is_data & (kind == "CP"), codes)), F.lit(0)).cast("bigint").alias("code_cells")))

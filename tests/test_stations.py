@@ -93,3 +93,10 @@ def test_hourly_gaps_against_brute_force(spark, sf001):
             if n > 0:
                 expected.append((sid, a + dt.timedelta(hours=1), b - dt.timedelta(hours=1), n))
     assert got == sorted(expected) and got
+
+
+def test_quality_by_month(spark):
+    got = {(r.station_id, r.month): (r.pages, r.usable_pages, r.rows, r.quarantined, r.code_cells)
+           for r in ST.station_quality_by_month(_pages(spark)).collect()}
+    assert got == {("100000", "201804"): (2, 2, 8, 4, 4), ("100000", "201805"): (1, 0, 0, 0, 0),
+                   ("100000", "201806"): (1, 0, 0, 0, 0), ("47000000", "201909"): (1, 1, 2, 1, 0)}
