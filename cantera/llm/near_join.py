@@ -60,8 +60,8 @@ def _part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found).view(np.int64)
 
 
-def _sets(docs: DataFrame, words: int) -> DataFrame:
-    """``(doc_id, n_shingles, node)``; ``node`` is null for a text without words."""
+def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(doc_id, n_shingles, node, parts)``; the last two are null for a text without words."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -69,22 +69,10 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
             sets = [shingle_set(text, words) for text in frame["text"]]
             yield pd.DataFrame({
                 "doc_id": frame["doc_id"], "n_shingles": [len(s) for s in sets],
-                "node": pd.array([_node_id(s) if len(s) else None for s in sets], "Int64")})
+                "node": pd.array([_node_id(s) if len(s) else None for s in sets], "Int64"),
+                "parts": [_part_hashes(s, percent) if len(s) else None for s in sets]})
 
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, n_shingles long, node long")
-
-
-def _listed(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(part, node)``: every node under each of its part hashes."""
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for text in frame["text"]:
-                shingles = shingle_set(text, words)
-                if len(shingles):
-                    yield pd.DataFrame({"part": _part_hashes(shingles, percent), "node": _node_id(shingles)})
-
-    return docs.select("text").mapInPandas(run, "part long, node long")
+    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, n_shingles long, node long, parts array<long>")
 
 
 def _bitmaps(texts: DataFrame, words: int) -> DataFrame:
@@ -190,8 +178,8 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     none and stays alone. Equal texts are always one group. Rows may repeat; other columns are
     ignored; an empty table gives an empty result."""
     docs = docs.select("doc_id", docs["text"].cast("string").alias("text"))
-    sets = stored(_sets(docs, words))
-    listed = _listed(docs, words, percent)
+    sets = stored(_sets(docs, words, percent))
+    listed = sets.select(F.explode("parts").alias("part"), "node")
     heads = stored(listed.groupBy("part").agg(F.min("node").alias("head"), F.max("node").alias("last"))
                    .where("head <> last").select("part", "head"))
     members = stored(listed.join(heads, "part").select("part", "head", "node").distinct())

@@ -26,10 +26,10 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def match_keys(df: DataFrame, keys: DataFrame, on: str, how: str, broadcast_rows: int = 500_000) -> DataFrame:
-    """Joins wide rows with a stored table of short keys. Up to ``broadcast_rows`` keys are sent to
-    every executor, so the wide rows stay where they are; more keys are joined by a shuffle."""
-    few = keys.limit(broadcast_rows + 1).count() <= broadcast_rows
+def match_keys(df: DataFrame, keys: DataFrame, on: str, how: str, weight: str = "1", most: int = 500_000) -> DataFrame:
+    """Joins wide rows with a stored table of short keys. Keys of up to ``most`` by the sum of
+    ``weight`` are sent to every executor, so the wide rows stay where they are; more are shuffled."""
+    few = (keys.agg(F.sum(F.expr(weight))).first()[0] or 0) <= most
     return df.join(F.broadcast(keys) if few else keys, on, how)
 
 
