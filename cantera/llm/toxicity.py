@@ -21,6 +21,7 @@ from cantera.llm.language import held_out
 from cantera.llm.tables import match_keys, stored
 
 FEATURES = 1 << 18
+STEADY_DOCUMENTS = 10
 SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*|[.!?\n]+")
 NOT_LETTERS = re.compile(r"[^\w]+|_+")
 
@@ -54,10 +55,11 @@ class ToxicityModel:
 def _fitted(words: np.ndarray, sentence: np.ndarray, document: np.ndarray, label: np.ndarray,
             steps: int, rate: float, l1: float) -> ToxicityModel:
     """Proximal gradient steps with a step size for each weight. ``sentence`` is the sentence of each word,
-    ``document`` the document of each sentence. Gradients are summed from a small start, so that rare words,
-    whose gradients are slight, move slowly."""
+    ``document`` the document of each sentence. Step sizes begin as if each word had been seen in
+    ``STEADY_DOCUMENTS`` documents, so words that are rarer than that move slowly."""
     used, word = np.unique(words, return_inverse=True)
-    weights, squares, bias, bias_squares = np.zeros(len(used)), np.full(len(used), 1e-5), -4.0, 1e-5
+    start = (STEADY_DOCUMENTS / len(label)) ** 2
+    weights, squares, bias, bias_squares = np.zeros(len(used)), np.full(len(used), start), -4.0, start
     for _ in range(steps):
         scores = np.bincount(sentence, weights[word], len(document)) + bias
         clean = np.exp(-np.bincount(document, np.logaddexp(0, scores), len(label)))
