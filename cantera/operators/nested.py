@@ -1,10 +1,10 @@
-"""Nesting and unnesting of child rows as arrays of structs."""
+"""Nesting of child rows as arrays of structs."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -15,8 +15,3 @@ def nest_rows(fields: Sequence[Column], name: str) -> Column:
     partitioning.
     """
     return F.sort_array(F.collect_list(F.struct(*fields)), asc=True).alias(name)
-
-
-def unnest_with_pos(df: DataFrame, array_col: str, keep: Sequence[str]) -> DataFrame:
-    """One row per array element with its 0-based position; an empty or NULL array drops the row."""
-    return df.select(*keep, F.posexplode(array_col).alias("pos", "_e")).select(*keep, "pos", "_e.*")

@@ -14,12 +14,6 @@ def key_audit(df: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         F.lit(name).alias("table_name"), "rows", "distinct_keys")
 
 
-def repeated_rows(df: DataFrame) -> DataFrame:
-    """One row: rows minus distinct whole rows."""
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return counted.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("repeated_rows"))
-
-
 def null_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """One row per column: table_name, column_name, nulls. All counted in one pass."""
     agg = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(columns)])

@@ -1,4 +1,4 @@
-"""Relational building blocks: newest row per key, lookups, chained lookups, role dimensions."""
+"""Relational building blocks: newest row per key, conditional left joins, star joins."""
 
 from __future__ import annotations
 
@@ -18,72 +18,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def left_lookup(df: DataFrame, dim: DataFrame, on: Column | str | list, how: str = "left") -> DataFrame:
-    """Many-to-one enrichment that keeps unmatched rows (Catalyst picks broadcast or sort-merge)."""
-    return df.join(dim, on, how)
-
-
-def snowflake_flatten(df: DataFrame, hops: Sequence[tuple[DataFrame, Column]]) -> DataFrame:
-    """Chains left lookups where one hop supplies the next key (address, province, country)."""
-    for dim, cond in hops:
-        df = df.join(dim, cond, "left")
-    return df
-
-
-def role_dimension(base: DataFrame, role: DataFrame, role_key: str, out_key: str, on: Column) -> DataFrame:
-    """A role's own key followed by every column of a shared dimension (left join, fan-out kept)."""
-    joined = role.alias("r").join(base.alias("b"), on, "left")
-    return joined.select(F.col(f"r.{role_key}").alias(out_key), "b.*")
-
-
-def filter_not_null(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isNotNull())
-
-
-def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
-    return df.where(F.col(col) == F.lit(value))
-
-
-def project_rename(df: DataFrame, mapping: Sequence[tuple[str, str]]) -> DataFrame:
-    """Selects and renames columns, in the given order: (source, output) pairs."""
-    return df.select(*[F.col(f"`{a}`").alias(b) for a, b in mapping])
-
-
-def tag_source(df: DataFrame, **tags: Column) -> DataFrame:
-    """Adds tag columns at the front."""
-    return df.select(*[c.alias(n) for n, c in tags.items()], "*")
-
-
-def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
-    """Concatenates frames by column name, keeping duplicates."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def left_expand(parent: DataFrame, child: DataFrame, on) -> DataFrame:
-    """One-to-many left join: each parent row repeats per child row; childless parents stay once."""
-    return parent.join(child, on, "left")
-
-
 def left_join_where(df: DataFrame, other: DataFrame, on: Column, pred: Column) -> DataFrame:
     """Left join whose ON clause carries an extra predicate on ``other``. Unlike a filter after
     the join, rows of ``df`` without a qualifying match are kept once (it is not an anti-join)."""
     return df.join(other, on & pred, "left")
 
 
-def join_latest(df: DataFrame, history: DataFrame, key: str, order: Sequence[Column], on: Column | None = None) -> DataFrame:
-    """Attaches each key's newest history row (first under ``order``); no time bound."""
-    latest = latest_per_key(history, [key], order)
-    return df.join(latest, on if on is not None else key, "left")
-
-
-def group_totals(df: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
-    """Row count and exact sum per group; NULL keys form their own groups."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.sum(amount).alias("total"))
-
-
 def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]], keep: Sequence[str]) -> DataFrame:
     """Left-joins each dimension on its key and embeds it as a struct named ``name``.
 

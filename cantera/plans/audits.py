@@ -58,9 +58,9 @@ def raw_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
         keys = NATURAL_KEYS[name]
         grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(grouped.agg(
-            F.sum("_n").cast("bigint").alias("rows"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
             F.count_distinct(*[F.col(k) for k in keys]).alias("distinct_keys"),
-            (F.sum("_n") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
+            (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
         ).select(F.lit(name).alias("table_name"), "rows", "distinct_keys", "repeated_rows"))
     return reduce(DataFrame.unionByName, parts)
 

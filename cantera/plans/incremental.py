@@ -66,7 +66,9 @@ def refresh_fact(store: storage.TableStore, headers: DataFrame, details: DataFra
     else:
         new_h = now["headers"].join(store.read("staging_zone", seen["headers"]), ["SalesOrderID", "RevisionNumber"], "left_anti")
         new_l = now["lines"].join(store.read("staging_zone", seen["lines"]), ["SalesOrderDetailID", "SalesOrderID"], "left_anti")
-        new_b = now["buyers"].join(store.read("staging_zone", seen["buyers"]), ["CustomerID", "StoreID"], "left_anti", )
+        known = store.read("staging_zone", seen["buyers"])
+        same_store = (now["buyers"].CustomerID == known.CustomerID) & now["buyers"].StoreID.eqNullSafe(known.StoreID)
+        new_b = now["buyers"].join(known, same_store, "left_anti")
         orders = headers.select("SalesOrderID", "CustomerID").distinct()
         changed = (new_h.select("SalesOrderID").unionByName(new_l.select("SalesOrderID"))
                    .unionByName(orders.join(new_b.select("CustomerID"), "CustomerID", "left_semi").select("SalesOrderID"))

@@ -133,12 +133,10 @@ def exact_line_amount(price, discount, qty):
 
 
 def line_total_mismatch(details: DataFrame) -> DataFrame:
-    lines = current_lines(details)
     expected = exact_line_amount(F.col("UnitPrice"), F.col("UnitPriceDiscount"), F.col("OrderQty"))
-    return (lines.select("SalesOrderDetailID", "SalesOrderID", expected.alias("_exact"), "LineTotal")
-            .where(F.col("_exact") != F.col("LineTotal"))
-            .select("SalesOrderDetailID", "SalesOrderID", F.col("_exact").cast("decimal(38,9)").alias("expected"),
-                    "LineTotal"))
+    # Copies of a line are identical, so only the few lines that differ need to be told apart.
+    lines = current_lines(details.where(expected != F.col("LineTotal")))
+    return lines.select("SalesOrderDetailID", "SalesOrderID", expected.cast("decimal(38,9)").alias("expected"), "LineTotal")
 
 
 LINE_TOTAL_MISMATCH_SQL = "WITH " + ORDERS_CTE + """

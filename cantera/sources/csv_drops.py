@@ -31,6 +31,7 @@ RECORD_SCHEMA = T.StructType([
 
 
 def _split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(sys.maxsize)  # the module's own limit is 131,072 characters
     for batch in batches:
         out = {k: [] for k in ("file_id", "table_name", "landed_at", "record", "fields")}
         for file_id, table_name, landed_at, content in zip(

@@ -150,6 +150,10 @@ PAGE_ROWS_FIELDS = [
 ]
 
 
+# Parsed rows held in a Python worker before they are passed on.
+ROWS_PER_FRAME = 2000
+
+
 def _page_rows_fn(keep: list[str]):
     names = [f.name for f in PAGE_ROWS_FIELDS] + keep
 
@@ -177,6 +181,9 @@ def _page_rows_fn(keep: list[str]):
                     out["cells"].append(cells)
                     for k, col in zip(keep, extra):
                         out[k].append(col[i])
+                if len(out["page_id"]) >= ROWS_PER_FRAME:
+                    yield pd.DataFrame(out, columns=names)
+                    out = {k: [] for k in names}
             yield pd.DataFrame(out, columns=names)
 
     return run
@@ -193,9 +200,12 @@ def page_rows(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     keep = list(keep)
     schema = T.StructType(PAGE_ROWS_FIELDS + [pages.schema[k] for k in keep])
     # Parsing costs far more CPU than moving the text, and a landed page table is often a few
-    # large files: spread the pages over every core (an explicit count, so adaptive execution
-    # does not merge them back into one task), hashed by page_id so a retry sees the same rows.
-    spread = pages.select("page_id", "html", *keep).repartition(pages.sparkSession.sparkContext.defaultParallelism, "page_id")
+    # large files: spread the pages over as many tasks as the session's shuffles have, and at least
+    # one for each core (an explicit count, so adaptive execution does not merge them back into one
+    # task), hashed by page_id so a retry sees the same rows.
+    spark = pages.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spread = pages.select("page_id", "html", *keep).repartition(tasks, "page_id")
     return spread.mapInPandas(_page_rows_fn(keep), schema)
 
 

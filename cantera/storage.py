@@ -120,6 +120,10 @@ class TableStore:
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partition_by)
            .save(self.path(zone, name)))
+        if not self.exists(zone, name):
+            # No row has come yet: an empty file gives the table its columns.
+            empty = "/".join(f"{column}=__HIVE_DEFAULT_PARTITION__" for column in partition_by)
+            df.drop(*partition_by).limit(0).write.mode("overwrite").parquet(f"{self.path(zone, name)}/{empty}")
         self._register(zone, name, True)
 
     def exists(self, zone: str, name: str) -> bool:
@@ -145,6 +149,7 @@ STORE_VERSION = 2
 
 def store_for(spark: SparkSession, source_dir: str) -> TableStore:
     """The warehouse that belongs to one source folder, under the shared root."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    location = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    tag = hashlib.sha1(location.encode()).hexdigest()[:12]
     return TableStore(spark, f"{shared_root(spark)}/cantera-warehouse-{tag}-v{STORE_VERSION}")
 

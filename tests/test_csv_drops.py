@@ -1,7 +1,10 @@
 """CSV drops: record splitting, typing under the declared schema, newest drop per table."""
 
 import datetime
+import tempfile
 
+from cantera import storage
+from cantera.plans.raw_load import load_raw_zone
 from cantera.sources.csv_drops import csv_records, lookup_table, newest_drops, typed_records
 
 # Made-up CSV content for the test.
@@ -34,3 +37,21 @@ def test_type_violation_and_newest(spark):
     typed = typed_records(csv_records(newest_drops(drops)), "PhoneNumberType").collect()
     assert sorted(str(r._violation) for r in typed) == ["None", "PhoneNumberTypeID: type"]
     assert [r.Name for r in lookup_table(drops, "PhoneNumberType").collect()] == ["Celular", "Casa"]
+
+
+def test_field_of_any_length(spark):
+    body = f'PhoneNumberTypeID,Name,ModifiedDate\n1,"{"x" * 200_000}",y\n'
+    drops = _drops(spark, [(1, "PhoneNumberType", "a", datetime.datetime(2014, 5, 1), body)])
+    assert len(lookup_table(drops, "PhoneNumberType").first().Name) == 200_000
+
+
+def test_every_landed_table_is_reported(spark):
+    day = datetime.datetime(2014, 5, 1)
+    drops = _drops(spark, [(1, "PhoneNumberType", "a", day, "PhoneNumberTypeID,Name,ModifiedDate\n"),
+                           (2, "Mystery", "b", day, "a,b\n1,2\n3,4\n"),
+                           (3, "AddressType", "c", day, "AddressTypeID,Name,rowguid,ModifiedDate\n1,Home,g,x\n")])
+    store = storage.TableStore(spark, tempfile.mkdtemp(prefix="store-", dir=storage.shared_root(spark)))
+    audit = {r.table_name: (r.file_id, r.rows, r.violations, r.loaded) for r in load_raw_zone(store, drops).collect()}
+    assert audit == {"PhoneNumberType": (1, 0, 0, True), "Mystery": (2, 2, 2, False), "AddressType": (3, 1, 0, True)}
+    assert store.read("raw_zone", "PhoneNumberType").count() == 0
+    assert {r.reason for r in store.read("raw_zone", "quarantine_undeclared").collect()} == {"undeclared table"}

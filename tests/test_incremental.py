@@ -89,6 +89,16 @@ def test_fact_refresh_rewrites_only_changed_days(spark, store, small):
     after = {p: os.path.getmtime(os.path.join(path, p)) for p in os.listdir(path) if p.startswith(W.DAY)}
     unchanged = [p for p in before if after.get(p) == before[p]]
     assert 0 < len(unchanged) < len(before)
+    INC.refresh_fact(store, h, d, b)  # nothing new
+    assert {p: os.path.getmtime(os.path.join(path, p)) for p in os.listdir(path) if p.startswith(W.DAY)} == after
+
+
+def test_first_batch_without_matching_rows(spark, store, small):
+    pages = spark.read.parquet(f"{small}/station_pages.parquet")
+    assert merge_daily(store, pages.where("cate_esta = 'EMA'")).count() == 0
+    merged = merge_daily(store, pages)
+    whole = merge_daily(storage.TableStore(spark, store.root + "/whole"), pages)
+    assert _bag(merged, ST.DAILY_COLUMNS) == _bag(whole, ST.DAILY_COLUMNS)
 
 
 def test_warehouse_build_resumes(spark, store):
