@@ -8,6 +8,8 @@ on it once in 256 times, which the likeness of two fingerprints corrects for.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,9 +62,9 @@ def packed(column: str) -> Column:
     return F.coalesce(F.lower(F.array_join(F.transform(column, lambda b: F.lpad(F.hex(b.cast("long")), 2, "0")), "")), F.lit(""))
 
 
-def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Adds ``next_*`` of each of ``columns``: its value in the row with the next smaller ``doc_id``, and for
-    the last row that of the first.
+def with_next(rows: DataFrame, prepare: Callable[[DataFrame], DataFrame], columns: list[str]) -> DataFrame:
+    """The prepared rows with ``next_*`` of each of ``columns``: its value in the row with the next smaller
+    ``doc_id``, and for the last row that of the first.
 
     Rows are dealt into slices of neighbouring ids; each slice also gets the row that follows it. Only the
     ids at the slices' borders are brought together."""
@@ -78,8 +80,8 @@ def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
     tops = sorted((row.slice, row.top) for row in ids.groupBy(slice_of("doc_id").alias("slice")).agg(F.max("doc_id").alias("top")).collect())
     follows = [(top, tops[(i + 1) % len(tops)][0]) for i, (_, top) in enumerate(tops)]
     follows = rows.sparkSession.createDataFrame(follows, "doc_id long, slice int")
-    guests = rows.join(F.broadcast(follows), "doc_id").dropDuplicates(["doc_id"]).withColumn("guest", F.lit(True))
-    own = rows.withColumn("slice", slice_of("doc_id")).withColumn("guest", F.lit(False))
+    guests = prepare(rows.join(F.broadcast(follows), "doc_id").dropDuplicates(["doc_id"])).withColumn("guest", F.lit(True))
+    own = prepare(rows).withColumn("slice", slice_of("doc_id")).withColumn("guest", F.lit(False))
     order = Window.partitionBy("slice").orderBy("guest", F.desc("doc_id"))
     both = own.unionByName(guests).select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
     return both.where(~F.col("guest")).drop("slice", "guest")
@@ -90,8 +92,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``, one row
     per row of ``docs``. A null text is empty; other columns are ignored; an empty table stays empty."""
-    rows = fingerprint(docs.select("doc_id", text_of(docs).alias("text")), "text", "own")
-    rows = with_next(rows, ["text", "own"]).withColumn("n_chars", F.length("text").cast("long"))
+    texts = docs.select("doc_id", text_of(docs).alias("text"))
+    rows = with_next(texts, lambda some: fingerprint(some, "text", "own"), ["text", "own"]).withColumn("n_chars", F.length("text").cast("long"))
     third = F.floor(F.col("n_chars") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - third).cast("int")), F.substring("next_text", F.lit(1), third))
     rows = fingerprint(rows.withColumn("edited", edited).drop("text", "next_text"), "edited", "other")
