@@ -23,6 +23,7 @@ from cantera.llm.tables import stored, text_of
 
 BLOCK_WORDS = 64
 SHARD_SLOTS = 16_384
+RANGES_PER_TASK = 32
 MOST_TASKS = 2000
 WEIGHTS = (3, 1, 2)
 WORD = r"[^\x20\x09-\x0D]+"
@@ -104,7 +105,7 @@ def draw_blocks(spark: SparkSession, sources: list, most_repeats: float, seed: i
                 yield pd.DataFrame({"source_no": number, "block": _permuted(slot % blocks[number], blocks[number], number + seed),
                                     "turn": slot // blocks[number]})
 
-    spread = ranges.select("source_no", "first", "slots").repartition(min(ranges.count(), MOST_TASKS) or 1)
+    spread = ranges.select("source_no", "first", "slots").repartition(min(ranges.count() // RANGES_PER_TASK + 1, MOST_TASKS))
     return spread.mapInPandas(run, "source_no int, block long, turn int")
 
 
@@ -149,7 +150,8 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most_repeats: int = 2, weig
         F.floor(F.col("begin") / block_words), F.floor((F.col("begin") + F.col("size") - 1) / block_words))).alias("block"))
     first = F.greatest(F.col("block") * block_words - F.col("begin"), F.lit(0))
     end = F.least((F.col("block") + 1) * block_words - F.col("begin"), F.col("size"))
-    drawn = draw_blocks(spark, sources.orderBy("source_no").collect(), most_repeats, seed)
+    # Stored, so that the join below goes by the real size of this table.
+    drawn = stored(draw_blocks(spark, sources.orderBy("source_no").collect(), most_repeats, seed))
     uses = parts.join(drawn, ["source_no", "block"]).groupBy("row_id").agg(
         F.sum(end - first).alias("taken"), F.collect_list(F.struct("turn", first.alias("first"), end.alias("end"))).alias("uses"))
     return known.join(uses, "row_id", "left").select(
