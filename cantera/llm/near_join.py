@@ -4,7 +4,8 @@ Equal shingle sets are one node. If two sets are similar enough, they differ in
 shingles, so when shingles are dealt into ``d + 1`` parts by their hash, at least one part is equal in
 both. Each node is listed under the hash of each of its parts; the number of parts depends on the
 band of set sizes, so only sets of like size share a list. Unlike single shingles, whole parts are
-almost never shared by unrelated documents, however common a phrase is.
+almost never shared by unrelated documents, however common a phrase is. Empty parts are, so a few more
+parts are dealt than needed: then linked sets agree in a part with shingles too, and empty ones aren't listed.
 
 Lists are then worked in two steps that together lose no link and never write out all pairs of a list:
 
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -43,36 +45,54 @@ def _node_id(shingles: np.ndarray) -> int:
     return int(mix(mix(both[:1]) + both[1:])[0].astype(np.int64))
 
 
+@lru_cache(maxsize=None)
+def _dealing(band: int, percent: int) -> tuple[int, int]:
+    """Into how many parts the sets of a size band are dealt, and in how many of them two linked sets agree at least.
+
+    The smallest set of the band should have fewer empty parts than that, with as much to spare as its size allows."""
+    most = _most_different(2 * math.ceil(BAND_RATIO ** (band + 1)), percent)
+    parts = np.arange(most + 1, most + most // 2 + 2)
+    empty = parts * np.exp(-BAND_RATIO ** band * percent / 100 / parts)
+    for deviations in (2, 1, 0):
+        enough = np.flatnonzero(parts - most > empty + deviations * np.sqrt(empty))
+        if len(enough):
+            return int(parts[enough[0]]), int(parts[enough[0]]) - most
+    return most + 1, 1
+
+
 def _part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """A hash for each part of the set, for each size band in which it can have a partner."""
+    """A hash for each part of the set, for each size band in which it can have a partner. Empty parts are
+    left out unless they could be the only ones in which a partner agrees."""
     size = len(shingles)
     first = math.floor(math.log(size) / math.log(BAND_RATIO) + 1e-9)
     last = math.floor(math.log(size * 100 // percent) / math.log(BAND_RATIO) + 1e-9)
     found = []
     spread = mix(shingles)
     for band in range(first, last + 1):
-        largest = math.ceil(BAND_RATIO ** (band + 1))
-        parts = _most_different(2 * largest, percent) + 1
+        parts, agreeing = _dealing(band, percent)
         part = (shingles % np.uint64(parts)).astype(np.int64)
         sums = np.zeros(parts, np.uint64)
         np.add.at(sums, part, spread)
-        found.append(mix(sums + mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40))))
+        hashes = mix(sums + mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)))
+        filled = np.bincount(part, minlength=parts) > 0
+        found.append(hashes[filled] if parts - filled.sum() < agreeing else hashes)
     return np.concatenate(found).view(np.int64)
 
 
 def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(doc_id, n_shingles, node, parts)``; the last two are null for a text without words."""
+    """``(doc_id, text_hash, n_shingles, node, parts)``; the last two are null for a text without words."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             sets = [shingle_set(text, words) for text in frame["text"]]
             yield pd.DataFrame({
-                "doc_id": frame["doc_id"], "n_shingles": [len(s) for s in sets],
+                "doc_id": frame["doc_id"], "text_hash": frame["text_hash"], "n_shingles": [len(s) for s in sets],
                 "node": pd.array([_node_id(s) if len(s) else None for s in sets], "Int64"),
                 "parts": [_part_hashes(s, percent) if len(s) else None for s in sets]})
 
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, n_shingles long, node long, parts array<long>")
+    return docs.select("doc_id", "text", "text_hash").mapInPandas(
+        run, f"doc_id {kind}, text_hash long, n_shingles long, node long, parts array<long>")
 
 
 def _bitmaps(texts: DataFrame, words: int) -> DataFrame:
@@ -118,6 +138,8 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
                 linked.append(100 * common >= percent * (len(own) + len(shingles) - common))
             yield frame.loc[np.array(linked, bool), ["a", "b"]]
 
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    texts = match_keys(texts, wanted, "node", "left_semi")
     full = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return full.select("a", "b", "text_a", "text_b").mapInPandas(run, "a long, b long")
 
@@ -156,7 +178,10 @@ def _pairs_across(members: DataFrame, groups: DataFrame, bitmaps: DataFrame, per
     label = F.coalesce("component", "node").alias("component")
     named = stored(members.join(groups.withColumnRenamed("id", "node"), "node", "left").select("part", "node", label))
     lists = named.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low_group"),
-                                      F.max("component").alias("high_group")).where("low_group <> high_group")
+                                      F.max("component").alias("high_group"), F.bit_xor(F.xxhash64("node")).alias("x"),
+                                      F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")).where("low_group <> high_group")
+    # Lists with the same nodes hold the same pairs, so one of them is enough.
+    lists = lists.groupBy("n", "x", "y").agg(F.min("part").alias("part"))
     tiles = F.ceil(F.col("n") / TILE_NODES).cast("int")
     lists = stored(lists.select("part", tiles.alias("tiles")))
     own = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
@@ -177,14 +202,19 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     words than a shingle has its whole sequence as its one shingle; a text without words, or null, has
     none and stays alone. Equal texts are always one group. Rows may repeat; other columns are
     ignored; an empty table gives an empty result."""
-    docs = docs.select("doc_id", docs["text"].cast("string").alias("text"))
+    docs = docs.select("doc_id", docs["text"].cast("string").alias("text")).withColumn("text_hash", F.xxhash64("text"))
     sets = stored(_sets(docs, words, percent))
-    listed = sets.select(F.explode("parts").alias("part"), "node")
-    heads = stored(listed.groupBy("part").agg(F.min("node").alias("head"), F.max("node").alias("last"))
-                   .where("head <> last").select("part", "head"))
-    members = stored(listed.join(heads, "part").select("part", "head", "node").distinct())
-    involved = sets.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = stored(match_keys(docs, stored(involved), "doc_id", "inner").select("node", "text").dropDuplicates(["node"]))
+    one = F.min(F.struct("text_hash", "doc_id")).alias("one")
+    copied = stored(sets.where("node is not null").groupBy("node").agg(one, F.count(F.lit(1)).alias("n")).where("n > 1"))
+    single = match_keys(sets.select("node", "parts", F.struct("text_hash", "doc_id").alias("own")), copied, "node", "left")
+    listed = single.where("one is null or own <=> one").select(F.explode("parts").alias("part"), "node")
+    shared = stored(listed.groupBy("part").count().where("count > 1").select("part"))
+    members = stored(match_keys(listed, shared, "part", "left_semi").distinct())
+    heads = members.groupBy("part").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head <> last")
+    members = stored(members.join(heads, "part").select("part", "head", "node"))
+    involved = sets.join(members.select("node").distinct(), "node").groupBy("node").agg(one).select("node", "one.*")
+    texts = match_keys(docs, stored(involved.drop("doc_id")), "text_hash", "inner")
+    texts = stored(texts.select("node", "text").dropDuplicates(["node"]))
     bitmaps = stored(_bitmaps(texts, words))
 
     facts = F.struct("size", "bits")
