@@ -153,11 +153,16 @@ def _person(s: Sources) -> DataFrame:
     return W.dim_person(s.persons, s.emails, s.phones, s.entity_addresses, s.addresses, W.Lookups(s.csv_drops))
 
 
+def _quarantine_person_surveys(store: storage.TableStore, s: Sources) -> None:
+    """Stores the persons whose survey can't be shredded, with the reason."""
+    store.replace(W.survey_failures(s.persons, "BusinessEntityID", PERSON_SURVEY, "persons"),
+                  "staging_zone", "quarantine_person_survey")
+
+
 def dim_person(spark, source_dir):
     s = _src(spark, source_dir)
     store = storage.store_for(spark, source_dir)
-    store.replace(W.survey_failures(s.persons, "BusinessEntityID", PERSON_SURVEY, "persons"),
-                  "staging_zone", "quarantine_person_survey")
+    _quarantine_person_surveys(store, s)
     return _store_table(store, _person(s), "staging_zone", "DimPersona", False)
 
 
@@ -247,6 +252,8 @@ def build_warehouse(spark, source_dir, store: storage.TableStore | None = None,
         stored[name] = _store_table(store, build(), zone, name, partitioned)
         log.mark(name)
 
+    if "DimPersona" not in done:
+        _quarantine_person_surveys(store, s)
     step("staging_zone", "DimPersona", False, lambda: _person(s))
     step("staging_zone", "DimCliente", False, lambda: W.dim_customer(s.buyers, stored["DimPersona"]))
     step("staging_zone", "DimVendedor", False, lambda: W.dim_seller(lk.SalesPerson, stored["DimPersona"]))
