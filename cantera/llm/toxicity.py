@@ -52,10 +52,10 @@ class ToxicityModel:
         return float(toxic), [(*spans[i], float(chances[i])) for i in np.flatnonzero(chances >= 0.5)]
 
 
-def _fitted(words: np.ndarray, sentence: np.ndarray, document: np.ndarray, label: np.ndarray,
+def _fitted(words: np.ndarray, sentence: np.ndarray, document: np.ndarray, label: np.ndarray, share: np.ndarray,
             steps: int, rate: float, l1: float) -> ToxicityModel:
     """Proximal gradient steps with a step size for each weight. ``sentence`` is the sentence of each word,
-    ``document`` the document of each sentence. Step sizes begin as if each word had been seen in
+    ``document`` the document of each sentence, ``share`` how much each document counts (1 in all). Step sizes begin as if each word had been seen in
     ``STEADY_DOCUMENTS`` documents, so words that are rarer than that move slowly."""
     used, word = np.unique(words, return_inverse=True)
     start = (STEADY_DOCUMENTS / len(label)) ** 2
@@ -64,7 +64,7 @@ def _fitted(words: np.ndarray, sentence: np.ndarray, document: np.ndarray, label
         scores = np.bincount(sentence, weights[word], len(document)) + bias
         clean = np.exp(-np.bincount(document, np.logaddexp(0, scores), len(label)))
         pull = np.where(label == 1, -clean / np.maximum(1 - clean, 1e-9), 1.0)
-        slope = pull[document] * _chance(scores) / len(label)
+        slope = (pull * share)[document] * _chance(scores)
         change = np.bincount(word, slope[sentence], len(used))
         squares += change ** 2
         step = rate / np.sqrt(squares)
@@ -81,9 +81,11 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, rows_per_label: int =
                        rate: float = 1.0, l1: float = 1e-4) -> ToxicityModel:
     """Learns from the texts of ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``; rows without a label of 0 or 1
     are left out. The model is fitted on the driver to a sample of at most ``rows_per_label`` documents of
-    each label, chosen by a hash of ``doc_id``. Without any row it finds everything clean."""
+    each label, chosen by a hash of ``doc_id``. Sampled documents stand for all those of their label, so scores
+    follow the real share of toxic documents. Without any row it finds everything clean."""
     marked = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
-    marked = marked.join(docs.select("doc_id"), "doc_id", "left_semi")
+    marked = stored(marked.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    stands_for = {row["toxic"]: max(row["count"] / rows_per_label, 1.0) for row in marked.groupBy("toxic").count().collect()}
     by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = [marked.where(F.col("toxic") == label).orderBy(*by_hash).limit(rows_per_label) for label in (0, 1)]
 
@@ -104,7 +106,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, rows_per_label: int =
     words = np.concatenate([np.frombuffer(w, np.int32) for w in rows["words"]])
     sentence = np.concatenate([np.frombuffer(s, np.int32) + b for s, b in zip(rows["sentence"], before)])
     document = np.repeat(np.arange(len(rows)), rows["sentences"])
-    return _fitted(words, sentence, document, rows["toxic"].to_numpy(), steps, rate, l1)
+    weight = rows["toxic"].map(stands_for).to_numpy()
+    return _fitted(words, sentence, document, rows["toxic"].to_numpy(), weight / weight.sum(), steps, rate, l1)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
