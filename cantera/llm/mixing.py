@@ -1,9 +1,9 @@
 """Mixing sources to target weights, by drawing fixed-length blocks of words.
 
-The words of each source, laid end to end, are cut into blocks of equal length. Every output shard
-draws how many of its slots each source gets (a multinomial draw around the expected counts); a slot's
-number within its source leads through a pseudorandom permutation of the source's blocks, so that each
-block is used once before any is used again. Blocks and documents are then joined by block number.
+The words of each source, laid end to end, are cut into blocks of equal length. Each source gets as many
+slots as its target asks for, and a multinomial draw deals them to the output shards. A slot's number
+within its source leads through a pseudorandom permutation of the source's blocks, so that each block
+is used once before any is used again. Blocks and documents are then joined by block number.
 """
 
 from __future__ import annotations
@@ -69,26 +69,31 @@ def _permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def _slots(sources: list, seed: int) -> np.ndarray:
+    """How many slots each source gets in all: its target to the nearest slot. Where that would leave the
+    mix too short, further sources are rounded up, those with the largest remainders first."""
+    wanted = np.round([s.target * s.blocks / s.source_size if s.source_size else 0.0 for s in sources], 6)
+    slots = np.floor(wanted).astype(np.int64)
+    rest = wanted - slots
+    more = max(math.ceil(round(rest.sum(), 6)), np.count_nonzero(rest >= 0.5))
+    slots[np.lexsort((np.random.default_rng(seed).random(len(rest)), -rest))[:more]] += 1
+    return slots
+
+
 def _draws(spark: SparkSession, sources: list, seed: int) -> DataFrame:
     """``(shard, source_no, slots)``: how many slots each source gets in each output shard."""
-    wanted = np.array([s.target * s.blocks / s.source_size if s.source_size else 0.0 for s in sources])
-    total = math.ceil(wanted.sum())
+    slots = _slots(sources, seed)
+    total = int(slots.sum())
     shards = min(1 + total // SHARD_SLOTS, max(1, math.isqrt(total)))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for shard in frame["id"]:
-                expected = wanted / shards
-                slots = np.floor(expected).astype(np.int64)
-                rest = expected - slots
-                if rest.sum() > 0:
-                    draw = np.random.default_rng([seed, shard])
-                    open_slots = int(rest.sum() + draw.random())
-                    slots += draw.multinomial(open_slots, rest / rest.sum())
-                used = np.flatnonzero(slots)
-                yield pd.DataFrame({"shard": shard, "source_no": used, "slots": slots[used]})
-
-    return spark.range(shards).mapInPandas(run, "shard long, source_no int, slots long")
+            for number in frame["id"]:
+                dealt = np.random.default_rng([seed, number]).multinomial(slots[number], np.full(shards, 1 / shards))
+                used = np.flatnonzero(dealt)
+                yield pd.DataFrame({"shard": used, "source_no": number, "slots": dealt[used]})
+
+    return spark.range(len(sources)).mapInPandas(run, "shard long, source_no int, slots long")
 
 
 def draw_blocks(spark: SparkSession, sources: list, most_repeats: float, seed: int) -> DataFrame:
