@@ -1,9 +1,9 @@
-"""Secrets in texts, told from copied examples by how many owners have them.
+"""Secrets in texts, told from copied examples by how many owners and texts have them.
 
 Patterns find assignments, access keys, long hexadecimal strings and other long mixed tokens. The hash of every
-found value is counted over the whole corpus, by distinct owner and by distinct document. A value that
-many owners have is an example that was copied around; one that a single owner has looks live. Long
-mixed tokens are reported only if they look live; the other kinds always are.
+found value is counted over the whole corpus, by distinct owner and by distinct text. A value that many
+owners or many texts have is an example that was copied around; any other looks live. Equal texts count
+once, so a secret stays live when its document is mirrored. Every secret is reported, with its mark.
 """
 
 from __future__ import annotations
@@ -35,29 +35,32 @@ def _matches(text: Column, number: int, pattern: str, group: int) -> Column:
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<kind:int,place:int,gap:int,length:int,value:string>>"))
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = 1) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = 2, most_copies: int = 10) -> DataFrame:
     """The secrets of every document.
 
-    One row per row of ``docs``: ``doc_id`` and ``found``, an array of ``(start, kind, end, owners, copies)`` in
-    order. ``start`` and ``end`` count characters, ``kind`` is a place in ``KINDS``, ``owners`` and ``copies`` are the
-    numbers of owners and documents that have the value. A value of at most ``most_owners`` owners looks live. A
-    null text is empty; a null owner counts as one owner; repeated rows count as documents of their own."""
+    One row per row of ``docs``: ``doc_id`` and ``found``, an array of ``(start, kind, end, owners, copies, live)`` in
+    order. ``start`` and ``end`` count characters, ``kind`` is a place in ``KINDS``, ``copies`` is the number of different
+    texts that have the value, and ``owners`` that of their owners; a text of several owners counts for the first
+    by name. A value of at most ``most_owners`` owners and ``most_copies`` texts is ``live``, any other a copied example.
+    A null text is empty; a null owner counts as one owner."""
     text = text_of(docs)
     hits = F.concat(*[_matches(text, i, pattern, group) for i, (pattern, group, _) in enumerate(KINDS.values())])
     rows = stored(docs.select("doc_id", F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), hits.alias("hits"),
-                              F.monotonically_increasing_id().alias("row_id")))
+                              F.sha2(text, 256).alias("content"), F.monotonically_increasing_id().alias("row_id")))
     so_far = Window.partitionBy("row_id", "kind").orderBy("place")
     shortest = F.element_at(F.array(*[F.lit(least) for _, _, least in KINDS.values()]), F.col("kind") + 1)
     mixed = F.col("value").rlike("[a-z]") & F.col("value").rlike("[A-Z]") & F.col("value").rlike("[0-9]")
-    spans = rows.select("row_id", "owner", F.inline("hits")).withColumn(
+    spans = rows.select("row_id", "owner", "content", F.inline("hits")).withColumn(
         "end", F.sum(F.col("gap") + F.col("length")).over(so_far)).where(F.length("value") >= shortest).where(
         (F.col("kind") < len(BASE_KINDS)) | mixed).select(
-        "row_id", "owner", "kind", (F.col("end") - F.col("length")).alias("start"), "end", F.sha2("value", 256).alias("value"))
+        "row_id", "owner", "content", "kind", (F.col("end") - F.col("length")).alias("start"), "end", F.sha2("value", 256).alias("value"))
     spans = stored(spans)
-    in_documents = spans.select("value", "owner", "row_id").distinct().groupBy("value", "owner").agg(F.count(F.lit(1)).alias("copies"))
-    spread = stored(in_documents.groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("copies").alias("copies")))
-    told = spans.join(spread, "value").where((F.col("kind") < len(BASE_KINDS)) | (F.col("owners") <= most_owners))
-    found = told.groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "owners", "copies"))).alias("found"))
+    texts = spans.groupBy("value", "content").agg(F.min("owner").alias("owner"))
+    in_texts = texts.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("copies"))
+    spread = stored(in_texts.groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("copies").alias("copies")))
+    live = (F.col("owners") <= most_owners) & (F.col("copies") <= most_copies)
+    told = spans.join(spread.withColumn("live", live), "value")
+    found = told.groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "owners", "copies", "live"))).alias("found"))
     return rows.select("row_id", "doc_id").join(found, "row_id", "left").select("doc_id", F.coalesce("found", F.array().cast(
         found.schema["found"].dataType)).alias("found"))
 
@@ -72,9 +75,10 @@ def _number_of(kind: int) -> Column:
 
 
 def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The secrets of every document: their number by kind, where they lie, and how many look live."""
+    """The secrets of every document: their number by kind, where they lie, and which look live."""
     found = find_secrets(spark.read.parquet(f"{source_dir}/documents.parquet"))
     base = F.filter("found", lambda s: s["kind"] < len(BASE_KINDS))
     counts = [_number_of(number).alias(f"n_{kind}") for number, kind in enumerate(BASE_KINDS)]
+    live = F.filter("found", lambda s: s["live"])
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"),
-                        F.size(F.filter("found", lambda s: s["owners"] <= 1)).cast("long").alias("n_live"))
+                        F.size(live).cast("long").alias("n_live"), _listed(live).alias("live_spans"))
