@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,8 @@ OUTPUT_BYTES = 8 << 20
 
 # How the tokenizer's vocabulary expects a text to be split before byte pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The vocabulary's token that the rank file leaves out; a text that holds it gets this one id for it.
+ADDED = {"<|endoftext|>": 50256}
 
 _encodings = {}
 
@@ -37,7 +40,7 @@ def encoding(ranks_file: str):
 
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _encodings[ranks_file] = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        _encodings[ranks_file] = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=ADDED)
     return _encodings[ranks_file]
 
 
@@ -46,7 +49,7 @@ def tokenize(docs: DataFrame, ranks_file: str, end_id: int = END_ID) -> DataFram
     little-endian) with ``end_id`` last, and its place in the token stream of its partition."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part, place = encoding(ranks_file).encode_ordinary, TaskContext.get().partitionId(), 0
+        encode, part, place = partial(encoding(ranks_file).encode, allowed_special="all"), TaskContext.get().partitionId(), 0
         rows, held = [], 0
         columns = ["part", "place", "doc_id", "doc_tokens", "ids"]
         for frame in frames:
