@@ -184,7 +184,8 @@ def _page_rows_fn(keep: list[str]):
                 if len(out["page_id"]) >= ROWS_PER_FRAME:
                     yield pd.DataFrame(out, columns=names)
                     out = {k: [] for k in names}
-            yield pd.DataFrame(out, columns=names)
+            if out["page_id"]:  # an empty frame has no list type for its cells
+                yield pd.DataFrame(out, columns=names)
 
     return run
 

@@ -104,7 +104,7 @@ def test_first_batch_without_matching_rows(spark, store, small):
 def test_warehouse_build_resumes(spark, store):
     src = data_dir("sf0.001")
     full = {r.table_name: (r.rows, r.distinct_keys) for r in jobs.build_warehouse(spark, src, store=store).collect()}
-    bad = jobs.survey_quarantine(spark, src).where("source_table = 'persons'").count()
+    bad = jobs.survey_quarantine(spark, src).where("source = 'persons'").count()
     assert store.read("staging_zone", "quarantine_person_survey").count() == bad > 0
     # A new build stops after its first table: only DimPersona is marked complete.
     from cantera.plans.build_log import BuildLog
