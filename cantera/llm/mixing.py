@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cantera.llm.hashing import mix
-from cantera.llm.tables import stored, text_of
+from cantera.llm.tables import stored, text_of, unused_names
 
 BLOCK_WORDS = 64
 SHARD_SLOTS = 16_384
@@ -115,11 +115,11 @@ def draw_blocks(spark: SparkSession, sources: list, most_repeats: float, seed: i
 
 
 def _placed(docs: DataFrame) -> DataFrame:
-    """``(row_id, doc_id, source, size, begin)``: each document's place in the words of its source.
+    """``(row_id, doc_id, text_hash, source, size, begin)``: each document's place in the words of its source.
 
     Documents are dealt into slices, summed there, and the slices are summed up in turn, so no task
     sees a whole source."""
-    sizes = stored(docs.select("doc_id", docs["source"].cast("string").alias("source"),
+    sizes = stored(docs.select("doc_id", F.xxhash64(text_of(docs)).alias("text_hash"), docs["source"].cast("string").alias("source"),
                                F.regexp_count(text_of(docs), F.lit(WORD)).cast("long").alias("size"),
                                F.monotonically_increasing_id().alias("row_id")))
     slices = max(1, math.isqrt(sizes.count()))
@@ -130,14 +130,14 @@ def _placed(docs: DataFrame) -> DataFrame:
         F.col("source").alias("of"), F.col("slice").alias("at"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("base"))
     inner = sizes.withColumn("inner", F.coalesce(F.sum("size").over(within), F.lit(0)))
     return stored(inner.join(bases, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("at"))).select(
-        "row_id", "doc_id", "source", "size", (F.col("base") + F.col("inner")).alias("begin")))
+        "row_id", "doc_id", "text_hash", "source", "size", (F.col("base") + F.col("inner")).alias("begin")))
 
 
 def mix_sources(docs: DataFrame, share: float = 1.5, most_repeats: int = 2, weights: tuple[int, ...] = WEIGHTS,
                 block_words: int = BLOCK_WORDS, seed: int = 7) -> DataFrame:
     """Which words of each document the mix takes.
 
-    One row per row of ``docs``: ``doc_id``, ``size`` (its words), ``source_size``, ``target`` (the words
+    One row per row of ``docs``: ``doc_id`` and ``text_hash`` (xxhash64 of its text), ``size`` (its words), ``source_size``, ``target`` (the words
     wanted of its source), ``taken`` and ``uses``: the taken word ranges as ``(turn, first, end)``. The mix
     holds ``share`` times all words; sources in the order of their names, null last, have the given
     weights in turn. No word is taken more than ``most_repeats`` times. The same rows give the same
@@ -160,24 +160,27 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most_repeats: int = 2, weig
     uses = parts.join(drawn, ["source_no", "block"]).groupBy("row_id").agg(
         F.sum(end - first).alias("taken"), F.collect_list(F.struct("turn", first.alias("first"), end.alias("end"))).alias("uses"))
     return known.join(uses, "row_id", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "uses")
+        "doc_id", "text_hash", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "uses")
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``: each holds the words that the mix takes
     of it, with the white space between them; what is taken again follows on a new line. Documents
-    of which nothing is taken go. ``n_chars``, if there, is counted anew. Needs a ``doc_id`` of its own
-    for each document; a row that repeats one gets the words of both."""
-    uses = stored(mix_sources(docs, **settings).where("taken > 0").select(F.col("doc_id").alias("of"), F.array_sort("uses").alias("uses")))
+    of which nothing is taken go. ``n_chars``, if there, is counted anew. Rows that share a ``doc_id`` but not
+    their text are mixed each by itself; rows that repeat both all get the words drawn for one of them."""
+    names = docs.columns
+    of, text_hash, drawn = unused_names(names, "of", "text_hash", "drawn")
+    uses = stored(mix_sources(docs, **settings).where("taken > 0").groupBy(F.col("doc_id").alias(of), F.col("text_hash").alias(text_hash)).agg(
+        F.array_sort(F.max_by("uses", F.struct("taken", F.array_sort("uses")))).alias(drawn)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = map(_cut, batch["text"].to_pylist(), batch["uses"].to_pylist())
+            texts = map(_cut, batch["text"].to_pylist(), batch[drawn].to_pylist())
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, "text", pa.array(texts, pa.string())).select(names)
 
-    names = docs.columns
-    full = docs.join(uses, F.col("doc_id").eqNullSafe(F.col("of"))).select(*names, "uses")
+    same = docs["doc_id"].eqNullSafe(F.col(of)) & (F.xxhash64(text_of(docs)) == F.col(text_hash))
+    full = docs.join(uses, same).select(*[docs[f"`{name}`"] for name in names], drawn)
     out = full.mapInArrow(run, docs.schema)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cantera.storage import shared_root
@@ -18,14 +20,50 @@ def text_of(docs: DataFrame) -> Column:
     return F.coalesce(docs["text"].cast("string"), F.lit(""))
 
 
+def unused_names(taken: list[str], *wanted: str) -> list[str]:
+    """The ``wanted`` column names, lengthened where ``taken`` has them already."""
+    known = {name.lower() for name in taken}
+    return [next(n for n in (name + "_" * i for i in range(len(known) + 1)) if n.lower() not in known) for name in wanted]
+
+
+# Folders of the tables that the open steps of this thread have stored, innermost step last.
+_steps = threading.local()
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Writes ``df`` once to the shared folder and reads it back: later steps neither recompute it
     nor depend on the executors that made it."""
     path = f"{shared_root(df.sparkSession)}/stored-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
+    if getattr(_steps, "open", None):
+        _steps.open[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def settled(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Stores the result of ``step``, then removes the tables that it stored on its way there. If it fails,
+    they stay."""
+    _steps.open = [*getattr(_steps, "open", []), []]
+    try:
+        result = stored(step())
+        *passing, last = _steps.open[-1]
+    finally:
+        _steps.open = _steps.open[:-1]
+    if _steps.open:
+        _steps.open[-1].append(last)
+    for path in passing:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    free_shuffles(spark)
+    return result
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Has Spark delete the shuffle files of finished queries now. It does so once their plans are collected as
+    garbage, which can take longer than the disks last."""
+    spark._jvm.System.gc()
+
+
 def match_keys(df: DataFrame, keys: DataFrame, on: str, how: str, weight: str = "1", most: int = 500_000) -> DataFrame:
     """Joins wide rows with a stored table of short keys. Keys of up to ``most`` by the sum of
     ``weight`` are sent to every executor, so the wide rows stay where they are; more are shuffled."""
