@@ -7,6 +7,7 @@ a DataFrame; ``run`` stores every step's result in the shared folder before the
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from cantera.llm.language import fit_language_model, in_known_language
 from cantera.llm.mixing import mixed_documents
 from cantera.llm.near_join import near_groups
 from cantera.llm.packing import pack
-from cantera.llm.tables import match_keys, stored
+from cantera.llm.tables import match_keys, settled, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +58,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to the documents table and returns the packed pieces."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = settled(spark, partial(stage, spark, docs, sf_dir))
     return docs
