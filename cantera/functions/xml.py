@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,15 +62,30 @@ STORE_SURVEY = Shape("StoreSurvey", (
     ("NumberEmployees", "NumeroEmpleados", "bigint"),
 ))
 
-# Prolog items that may precede the root element: XML declaration, processing instructions,
-# comments and a doctype.
-_ROOT_NAME = r"^\s*(?:(?:<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)\s*)*<([^\s/>!?]+)"
+# SQL over a document ``{doc}``: tag names without namespace prefix; then without comments, processing
+# instructions and doctype, and with a letter for each CDATA section, so that every ``<`` left begins a tag.
+_UNPREFIXED = r"regexp_replace({doc}, r'(</?)[A-Za-z_][\w.\-]*:', '$1')"
+_TAGS_ONLY = (r"regexp_replace(regexp_replace(" + _UNPREFIXED + r", r'(?s)<!--.*?-->|<\?.*?\?>|^\s*<!DOCTYPE[^>]*>', ''), "
+              r"r'(?s)<!\[CDATA\[.*?\]\]>', 'x')")
+# The root element's name, and from it every tag that opens or closes an element of that name.
+_ROOT_NAME = r"nullif(regexp_extract(t, r'^\s*<([^\s/>!?]+)', 1), '')"
+_ROOT_TAGS = r"regexp_extract_all(r.t, concat(r'</?\Q', r.name, r'\E(?:[\s/][^<>]*)?>'), 0)"
+# How many elements of that name are open after each tag: -1 once the root is closed, -2 if another tag follows.
+_OPEN = (r"aggregate(r.tags, 0, (n, tag) -> CASE WHEN n < 0 THEN -2 WHEN tag LIKE '%/>' THEN if(n = 0, -1, n) "
+         r"WHEN tag LIKE '</%' THEN if(n = 1, -1, n - 1) ELSE n + 1 END)")
 
 
-def root_name(doc: Column) -> Column:
-    """Local name of the document's root element (prefix dropped); NULL if none is found."""
-    name = F.regexp_extract(doc, "(?s)" + _ROOT_NAME, 1)
-    return F.nullif(F.regexp_replace(name, "^.*:", ""), F.lit(""))
+def root_sql(doc: str) -> str:
+    """SQL for the local name of the root element of the column ``doc``. NULL if there is none, it isn't closed, or
+    anything but comments, processing instructions and white space follows it."""
+    steps = f"transform(array({_TAGS_ONLY.format(doc=doc)}), t -> struct(regexp_replace(t, r'\\s+$', '') AS t, {_ROOT_NAME} AS name))"
+    steps = f"transform({steps}, r -> struct(r.t AS t, r.name AS name, {_ROOT_TAGS} AS tags))"
+    return f"transform({steps}, r -> if({_OPEN} = -1 AND endswith(r.t, element_at(r.tags, -1)), r.name, NULL))[0]"
+
+
+def root_name(doc: str) -> Column:
+    """See :func:`root_sql`."""
+    return F.expr(root_sql(doc))
 
 
 def _unprefixed(doc: Column) -> Column:
@@ -111,8 +126,8 @@ def shred(parsed: Column, root: Column, shape: Shape) -> list[Column]:
 
 def failure(doc: Column, parsed: Column, root: Column, shape: Shape) -> tuple[Column, Column]:
     """(reason, field) of a document that fails: 'malformed', 'root' or 'cast'; NULLs if fine."""
-    malformed = doc.isNotNull() & (parsed.isNull() | parsed.getField(CORRUPT).isNotNull())
-    wrong_root = ~malformed & doc.isNotNull() & (F.coalesce(root, F.lit("")) != F.lit(shape.root))
+    malformed = doc.isNotNull() & (root.isNull() | parsed.isNull() | parsed.getField(CORRUPT).isNotNull())
+    wrong_root = ~malformed & doc.isNotNull() & (root != F.lit(shape.root))
     bad = []
     for element, _, kind in shape.fields:
         if kind == "string":
@@ -127,25 +142,26 @@ def failure(doc: Column, parsed: Column, root: Column, shape: Shape) -> tuple[Co
     return reason, field
 
 
-def element_names(docs: DataFrame, col: str) -> list[str]:
-    """Every element name (prefix dropped) used in the documents of ``col``, found with one
-    distributed regular-expression pass; the list is the vocabulary of the document type, so it
-    stays small however many documents there are."""
-    unprefixed = _unprefixed(F.col(col))
-    names = docs.select(F.explode(F.regexp_extract_all(unprefixed, F.lit(r"<([A-Za-z_][\w.\-]*)[\s/>]"), 1)).alias("n"))
-    return sorted(r[0] for r in names.distinct().collect())
-
-
-def to_json_text(parsed: Column, root: Column, shape: Shape) -> Column:
-    """``{ROOT: {FIELD: {"_text": TEXT}}}`` for a well-formed document; empty fields are left out."""
-    members = [
-        F.when(F.nullif(parsed.getField(e), F.lit("")).isNotNull(),
-               F.struct(parsed.getField(e).alias("_text"))).alias(e)
-        for e in shape.elements
-    ]
-    body = F.create_map(root, F.struct(*members))
-    ok = parsed.isNotNull() & parsed.getField(CORRUPT).isNull() & root.isNotNull()
-    return F.when(ok, F.to_json(body))
+def parse_children(doc: str, root: str) -> Column:
+    """The text of every direct child of the root element, by its name; the last one wins where names repeat.
+
+    The root, whose name ``root`` holds, is renamed, so that one schema reads documents of any type. NULL for
+    a malformed document."""
+    renamed = (r"regexp_replace(regexp_replace({plain}, concat(r'(?s)^.*?<\Q', {root}, r'\E(?=[\s/>])'), '<root'), "
+               r"concat(r'(?s)</\Q', {root}, r'\E\s*>(?!.*</\Q', {root}, r'\E).*$'), '</root>')").format(plain=_UNPREFIXED.format(doc=doc), root=root)
+    parsed = F.from_xml(F.concat(F.lit("<doc>"), F.expr(renamed), F.lit("</doc>")), f"root map<string,string>, {CORRUPT} string",
+                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "attributePrefix": "@"})
+    # A root without child elements has no map to read.
+    childless = F.expr(renamed).rlike(r"^<root(\s[^<>]*)?(/>|>[^<]*</root>)$")
+    fields = F.when(childless, F.create_map().cast("map<string,string>")).when(parsed.getField(CORRUPT).isNull(), parsed.getField("root"))
+    return F.map_filter(fields, lambda name, text: ~name.startswith("@"))
+
+
+def to_json_text(children: Column, root: Column) -> Column:
+    """``{ROOT: {FIELD: {"_text": TEXT}}}``; empty fields are left out."""
+    filled = F.map_filter(children, lambda name, text: F.coalesce(text, F.lit("")) != "")
+    body = F.transform_values(filled, lambda name, text: F.struct(text.alias("_text")))
+    return F.when(root.isNotNull() & children.isNotNull(), F.to_json(F.create_map(root, body)))
 
 
 def json_path(col: Column, path: str) -> Column:

@@ -225,8 +225,9 @@ def build_warehouse(spark, source_dir, store: storage.TableStore | None = None,
     """Builds and stores the six dimensions, the fact and the wide table, in dependency order.
 
     Each stored table is read back for the next step, so the person dimension is computed once
-    and read twice. With ``resume``, tables whose write is recorded as committed in the build
-    log are skipped; the others are rebuilt from scratch (a half-written folder is replaced).
+    and read twice. With ``resume``, tables that the build log marks as complete, and that no job has
+    written since, are skipped; the others are rebuilt from scratch (a half-written folder is replaced),
+    and so is every table after the first of these, as it may have been built from the old one.
     Returns one audit row per stored table.
     """
     from cantera.plans.build_log import BuildLog
@@ -243,16 +244,18 @@ def build_warehouse(spark, source_dir, store: storage.TableStore | None = None,
     stored: dict[str, DataFrame] = {}
 
     def step(zone, name, partitioned, build):
-        if name in done:
+        nonlocal done
+        if (name, store.version(zone, name)) in done:
             df = store.read(zone, name)
             if partitioned:
                 df = df.withColumn(W.DAY, F.col(W.DAY).cast("date"))
             stored[name] = df.drop(W.DAY) if partitioned else df
             return
+        done = set()
         stored[name] = _store_table(store, build(), zone, name, partitioned)
-        log.mark(name)
+        log.mark(name, store.version(zone, name))
 
-    if "DimPersona" not in done:
+    if ("DimPersona", store.version("staging_zone", "DimPersona")) not in done:
         _quarantine_person_surveys(store, s)
     step("staging_zone", "DimPersona", False, lambda: _person(s))
     step("staging_zone", "DimCliente", False, lambda: W.dim_customer(s.buyers, stored["DimPersona"]))
@@ -317,10 +320,10 @@ def _append_raw(spark, source_dir, df: DataFrame, table: str, quarantine: DataFr
 
 def ingest_daily(spark, source_dir):
     s = _src(spark, source_dir)
-    v = ST.daily_values(ST.data_rows(ST.parsed_pages(s.station_pages, "CP"), "CP"), BACKFILL_CODES)
-    v = storage.cut_lineage(v)
+    parsed = storage.cut_lineage(ST.parsed_pages(s.station_pages, "CP"))
+    v = ST.daily_values(ST.data_rows(parsed, "CP"), BACKFILL_CODES)
     ok = v.where(F.col("_problem").isNull()).select(*ST.DAILY_COLUMNS)
-    bad = v.where(F.col("_problem").isNotNull()).select("page_id", "row_idx", F.col("_problem").alias("reason"))
+    bad = ST.unusable_pages(parsed).union(v.where(F.col("_problem").isNotNull()).select("page_id", "row_idx", "_problem"))
     return _append_raw(spark, source_dir, ok, "estacion_convencional", bad, "estacion_convencional_quarantine")
 
 
@@ -330,19 +333,22 @@ def ingest_daily_codes_as_null(spark, source_dir):
 
 def ingest_hourly(spark, source_dir):
     s = _src(spark, source_dir)
-    v = storage.cut_lineage(ST.hourly_values(ST.data_rows(ST.parsed_pages(s.station_pages, "EMA"), "EMA")))
+    parsed = storage.cut_lineage(ST.parsed_pages(s.station_pages, "EMA"))
+    v = ST.hourly_values(ST.data_rows(parsed, "EMA"))
     ok = v.where(F.col("_problem").isNull()).select(*ST.HOURLY_COLUMNS)
-    bad = v.where(F.col("_problem").isNotNull()).select("page_id", "row_idx", F.col("_problem").alias("reason"))
+    bad = ST.unusable_pages(parsed).union(v.where(F.col("_problem").isNotNull()).select("page_id", "row_idx", "_problem"))
     return _append_raw(spark, source_dir, ok, "estacion_automatica", bad, "estacion_automatica_quarantine")
 
 
-def backfill_daily(spark, source_dir):
+def backfill_daily(spark, source_dir, store: storage.TableStore | None = None):
+    """A new run of the daily backfill into the raw daily table."""
     s = _src(spark, source_dir)
-    return ST.backfill_daily(s.csv_drops, s.station_pages)
+    return INC.backfill_daily(store or storage.store_for(spark, source_dir), s.csv_drops, s.station_pages)
 
 
 def daily_coverage(spark, source_dir):
-    return ST.daily_coverage(backfill_daily(spark, source_dir))
+    s = _src(spark, source_dir)
+    return ST.daily_coverage(ST.backfill_daily(s.csv_drops, s.station_pages))
 
 
 def _obs(spark, source_dir):
@@ -394,7 +400,8 @@ def export_station_csv(spark, source_dir, path: str | None = None):
     """Writes the backfilled rows as CSV, one folder per station and month, and counts them back."""
     from cantera.plans.exports import export_daily_csv
     store = storage.store_for(spark, source_dir)
-    return export_daily_csv(backfill_daily(spark, source_dir), path or f"{store.root}/exports/station_csv")
+    s = _src(spark, source_dir)
+    return export_daily_csv(ST.backfill_daily(s.csv_drops, s.station_pages), path or f"{store.root}/exports/station_csv")
 
 
 # --- raw zone, audits and remaining reports ---------------------------------------------
@@ -475,7 +482,7 @@ def stream_order_revisions(spark, source_dir, store: storage.TableStore | None =
 
 def resume_backfill(spark, source_dir, store: storage.TableStore | None = None):
     s = _src(spark, source_dir)
-    return INC.resume_backfill(store or storage.store_for(spark, source_dir), s.csv_drops, s.station_pages)
+    return INC.backfill_daily(store or storage.store_for(spark, source_dir), s.csv_drops, s.station_pages, resume=True)
 
 
 def resume_warehouse_build(spark, source_dir, store: storage.TableStore | None = None):

@@ -38,7 +38,7 @@ def customer_features(persons: DataFrame, buyers: DataFrame, headers: DataFrame,
     """One row per individual customer (an account with a person): survey and purchase features."""
     doc = F.col("Demographics")
     survey = persons.select(F.col("BusinessEntityID").alias("PersonID"),
-                            X.parse_strings(doc, X.PERSON_SURVEY.elements).alias("_x"), X.root_name(doc).alias("_root"))
+                            X.parse_strings(doc, X.PERSON_SURVEY.elements).alias("_x"), X.root_name("Demographics").alias("_root"))
     survey = survey.select("PersonID", *X.shred(F.col("_x"), F.col("_root"), X.PERSON_SURVEY))
     income = F.array_position(F.array(*[F.lit(b) for b in INCOME_BANDS]), F.col("IngresoAnual"))
     o = orders_with_revenue(headers, details, ["CustomerID"])

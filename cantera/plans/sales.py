@@ -355,7 +355,7 @@ def demographic_revenue(headers: DataFrame, details: DataFrame, buyers: DataFram
     shape = X.Shape(X.PERSON_SURVEY.root, tuple(f for f in X.PERSON_SURVEY.fields if f[0] in ("YearlyIncome", "Education")))
     doc = F.col("Demographics")
     p = persons.select(F.col("BusinessEntityID").alias("PersonID"), X.parse_strings(doc, shape.elements).alias("_x"),
-                       X.root_name(doc).alias("_root"))
+                       X.root_name("Demographics").alias("_root"))
     p = p.select("PersonID", *X.shred(F.col("_x"), F.col("_root"), shape))
     o = orders_with_revenue(headers, details, ["CustomerID"])
     j = (o.join(buyers.select("CustomerID", "PersonID"), "CustomerID", "left")

@@ -93,6 +93,13 @@ def _row_problem(kind: str, codes: dict) -> Column:
     return F.when(F.size("cells") != width, F.lit("width")).when(bad_cell, F.lit("cell"))
 
 
+def unusable_pages(parsed: DataFrame) -> DataFrame:
+    """``(page_id, row_idx, reason)`` of the pages that yield nothing: 'null' or 'no_table', with a NULL row_idx."""
+    reason = F.when(F.col("n_tables").isNull(), F.lit("null")).otherwise(F.lit("no_table"))
+    return parsed.where(F.coalesce(F.col("n_tables"), F.lit(0)) < 2).select(
+        "page_id", F.lit(None).cast("long").alias("row_idx"), reason.alias("reason")).distinct()
+
+
 def page_quarantine(pages: DataFrame) -> DataFrame:
     """Pages that yield nothing ('null', 'no_table') and data rows with a 'width' or 'cell' problem.
 

@@ -80,7 +80,7 @@ FROM persons
 def shred_survey(df: DataFrame, key: str, shape: X.Shape) -> DataFrame:
     """``key`` then the typed fields of the ``Demographics`` document (one parse per row)."""
     parsed = df.select(key, X.parse_strings(F.col("Demographics"), shape.elements).alias("_x"),
-                       X.root_name(F.col("Demographics")).alias("_root"))
+                       X.root_name("Demographics").alias("_root"))
     return parsed.select(key, *X.shred(F.col("_x"), F.col("_root"), shape))
 
 
@@ -90,7 +90,7 @@ def survey_failures(df: DataFrame, key: str, shape: X.Shape, source: str) -> Dat
     # The parse sits inside a one-element generator: a filter on its fields cannot be pushed
     # below it, so the document is parsed once instead of once per field the filter reads.
     parsed = df.where(doc.isNotNull()).select(
-        key, doc, F.explode(F.array(X.parse_strings(doc, shape.elements))).alias("_x"), X.root_name(doc).alias("_root"))
+        key, doc, F.explode(F.array(X.parse_strings(doc, shape.elements))).alias("_x"), X.root_name("Demographics").alias("_root"))
     reason, field = X.failure(F.col("Demographics"), F.col("_x"), F.col("_root"), shape)
     return (parsed.select(F.lit(source).alias("source"), F.col(key).alias("BusinessEntityID"),
                           reason.alias("reason"), field.alias("field"))
@@ -103,18 +103,11 @@ def survey_quarantine(persons: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def xml_to_json(persons: DataFrame) -> DataFrame:
-    """``{ROOT: {FIELD: {"_text": TEXT}}}`` per document, for every direct child of the root.
-
-    The fields are all element names found in the documents (one regex pass), so children
-    outside the declared survey fields are kept too; names that are not direct children of a
-    document read NULL there and are left out, like empty children.
-    """
-    doc = F.col("Demographics")
-    names = X.element_names(persons.where(doc.isNotNull()), "Demographics") or X.PERSON_SURVEY.elements
-    shape = X.Shape("", tuple((n, n, "string") for n in names))
-    parsed = persons.select("BusinessEntityID", X.parse_strings(doc, shape.elements).alias("_x"),
-                            X.root_name(doc).alias("_root"))
-    return parsed.select("BusinessEntityID", X.to_json_text(F.col("_x"), F.col("_root"), shape).alias("json"))
+    """``{ROOT: {FIELD: {"_text": TEXT}}}`` per document, for every direct child of the root with some text."""
+    rooted = persons.select("BusinessEntityID", "Demographics", X.root_name("Demographics").alias("_root"))
+    # In a one-element generator, so that the document is parsed once for all that reads its fields.
+    parsed = rooted.select("BusinessEntityID", "_root", F.explode(F.array(X.parse_children("Demographics", "_root"))).alias("_fields"))
+    return parsed.select("BusinessEntityID", X.to_json_text(F.col("_fields"), F.col("_root")).alias("json"))
 
 
 PERSON_COLUMNS = [
@@ -143,7 +136,7 @@ def dim_person(persons: DataFrame, emails: DataFrame, phones: DataFrame, entity_
     p = persons.select(
         "BusinessEntityID", "Title", "FirstName", "MiddleName", "LastName", "Suffix", "EmailPromotion",
         X.parse_strings(F.col("Demographics"), X.PERSON_SURVEY.elements).alias("_x"),
-        X.root_name(F.col("Demographics")).alias("_root"),
+        X.root_name("Demographics").alias("_root"),
     ).select("*", *X.shred(F.col("_x"), F.col("_root"), X.PERSON_SURVEY)).drop("_x", "_root")
     e = emails.select(F.col("BusinessEntityID").alias("_be"), "EmailAddress")
     ph = (phones.alias("ph").join(lk.PhoneNumberType.alias("pt"), "PhoneNumberTypeID", "left")

@@ -138,19 +138,25 @@ def lookup_table(drops: DataFrame, table: str) -> DataFrame:
     return typed_records(csv_records(newest), table).select(*[c.name for c in descriptor(table)])
 
 
+# What the CSV reader puts in place of an empty field, so that it differs from quoted empty text. No text holds it.
+NO_VALUE = "\x00\x00"
+
+
 def load_csv(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
     """Reads CSV files at ``path`` by position under ``table``'s declared schema.
 
     Every column is read as text (so booleans written True/False and money keep their exact
     value) and then typed with guarded casts; ``_violation`` flags bad records, as for drops.
-    ``multi_line`` allows newlines inside quotes; it makes each file one task, so switch it off
-    for very large files that are known to have none.
+    An empty field is NULL, a quoted empty field is empty text. ``multi_line`` allows newlines inside
+    quotes; it makes each file one task, so land large tables as many files, or switch it off
+    for files that are known to have none.
     """
     cols = descriptor(table)
     text_schema = T.StructType([T.StructField(c.name, T.StringType()) for c in cols])
     raw = (spark.read.schema(text_schema)
            .option("header", True).option("multiLine", multi_line)
            .option("escape", '"').option("mode", "PERMISSIVE")
+           .option("nullValue", NO_VALUE).option("emptyValue", "")
            .csv(path))
     records = raw.select(F.array(*[F.col(c.name) for c in cols]).alias("fields"),
                          F.lit(None).cast("long").alias("file_id"), F.lit(table).alias("table_name"),

@@ -21,7 +21,7 @@ def _field_sql(element: str, kind: str) -> str:
 def shredder_sql(shape: X.Shape) -> str:
     """SQL body of a function ``f(doc STRING)`` returning the typed fields of ``shape``."""
     schema = ", ".join(f"{e} STRING" for e in shape.elements) + f", {X.CORRUPT} STRING"
-    root = r"regexp_replace(regexp_extract(doc, '(?s)" + X._ROOT_NAME.replace("\\", "\\\\").replace("'", "\\'") + r"', 1), '^.*:', '')"
+    root = X.root_sql("doc")
     unprefixed = r"regexp_replace(doc, '(</?)[A-Za-z_][\\w.\\-]*:', '$1')"
     parsed = (f"from_xml({unprefixed}, '{schema}', "
               f"map('mode', 'PERMISSIVE', 'columnNameOfCorruptRecord', '{X.CORRUPT}'))")

@@ -126,6 +126,20 @@ class TableStore:
             df.drop(*partition_by).limit(0).write.mode("overwrite").parquet(f"{self.path(zone, name)}/{empty}")
         self._register(zone, name, True)
 
+    def empty_partitions(self, zone: str, name: str, column: str, values: list[str]) -> None:
+        """Replaces the rows of the given partitions by none; other partitions keep their files."""
+        schema = self.spark.createDataFrame([], self.read(zone, name).drop(column).schema)
+        for value in values:
+            schema.write.mode("overwrite").parquet(f"{self.path(zone, name)}/{column}={value}")
+        self._register(zone, name, True)
+
+    def version(self, zone: str, name: str) -> str | None:
+        """Tells apart the writes of a table: the time at which the last one was committed. None while a write is
+        under way, after one that was interrupted, and for a table never written."""
+        done = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(zone, name)}/_SUCCESS")
+        files = done.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return str(files.getFileStatus(done).getModificationTime()) if files.exists(done) else None
+
     def exists(self, zone: str, name: str) -> bool:
         try:
             self.read(zone, name)

@@ -55,3 +55,27 @@ def test_every_landed_table_is_reported(spark):
     assert audit == {"PhoneNumberType": (1, 0, 0, True), "Mystery": (2, 2, 2, False), "AddressType": (3, 1, 0, True)}
     assert store.read("raw_zone", "PhoneNumberType").count() == 0
     assert {r.reason for r in store.read("raw_zone", "quarantine_undeclared").collect()} == {"undeclared table"}
+
+
+def test_csv_tables_load_whole_or_not_at_all(spark, tmp_path):
+    """Rows are made up: quoted empty text, NULLs, line breaks, long fields, missing and unconvertible values."""
+    from cantera import storage
+    from cantera.plans.csv_load import load_csv_tables
+    store = storage.TableStore(spark, str(tmp_path / "store"))
+    header = "BusinessEntityID,EmailAddressID,EmailAddress,rowguid,ModifiedDate\n"
+    long_text = "x" * 300_000
+
+    def load(case: str, *files: str):
+        (tmp_path / case).mkdir()
+        for i, text in enumerate(files):
+            (tmp_path / case / f"{i}.csv").write_text(header + text, newline="")
+        found = load_csv_tables(store, {"emails": ("EmailAddress", str(tmp_path / case))}).collect()
+        return {r.column_name: (r.rows, r.nulls, r.chars, r.total) for r in found}
+
+    first = load("good", f'1,1,,"",{long_text}\n1,1,,"",{long_text}\n', '2,3,"a ""b"", \\ \r\nc ",g,d\n')
+    assert first["EmailAddress"] == (3, 2, 13, None) and first["rowguid"] == (3, 0, 1, None)
+    assert first["ModifiedDate"] == (3, 0, 600_001, None) and first["BusinessEntityID"] == (3, 0, None, 4)
+    assert {r.EmailAddress for r in store.read("raw_zone", "emails").collect()} == {None, 'a "b", \\ \r\nc '}
+    assert load("missing", "1,,a,b,c\n") == first and load("wrong", "1,2,a,b,c\nx,2,a,b,c\n") == first
+    assert [r.reason for r in store.read("raw_zone", "quarantine_emails").collect()] == ["BusinessEntityID: type"]
+    assert load("headers", "", "")["EmailAddress"] == (0, 0, 0, None)

@@ -5,7 +5,7 @@ import html as htmllib
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cantera.sources.html_pages import html_tables, parse_tables
+from cantera.sources.html_pages import ROWS_PER_FRAME, html_tables, parse_tables
 
 
 def test_spans_and_unclosed_cells():
@@ -40,3 +40,9 @@ def test_round_trip(tables):
         "<table>" + "".join("<tr>" + "".join(f"<td>{htmllib.escape(c or '')}</td>" for c in row) + "</tr>" for row in t)
         + "</table>" for t in tables)
     assert parse_tables(page) == tables
+
+
+def test_pages_around_the_size_of_a_frame(spark):
+    for rows in (ROWS_PER_FRAME - 1, ROWS_PER_FRAME, ROWS_PER_FRAME + 1):
+        pages = spark.createDataFrame([(1, "<table>" + "<tr><td>x</td></tr>" * rows + "</table>")], "page_id long, html string")
+        assert html_tables(pages).count() == rows

@@ -38,10 +38,25 @@ def test_resume_backfill_after_interruption(spark, store, small):
     expected = _bag(ST.backfill_daily(drops, pages), ST.DAILY_COLUMNS)
     # The interrupted run had loaded only some station-months (all of their pages).
     some = pages.select("station_id", "month").distinct().orderBy("month").limit(2)
-    INC.resume_backfill(store, drops, pages.join(some, ["station_id", "month"], "left_semi"))
-    first = _bag(INC.resume_backfill(store, drops, pages), ST.DAILY_COLUMNS)
-    again = _bag(INC.resume_backfill(store, drops, pages), ST.DAILY_COLUMNS)
+    INC.backfill_daily(store, drops, pages.join(some, ["station_id", "month"], "left_semi"))
+    # It then stopped in the middle of a second write, of which some rows are there.
+    run = store.read("raw_zone", INC.LOADS).select("run").first().run
+    begun = spark.createDataFrame([(run, "begun", 2 ** 62, False, None, None)], INC.LOADS_SCHEMA)
+    store.append(begun, "raw_zone", INC.LOADS)
+    half = store.read("raw_zone", INC.DAILY_TABLE).limit(5).withColumn("load_id", F.lit("begun"))
+    store.append(storage.cut_lineage(half), "raw_zone", INC.DAILY_TABLE, ["load_id"])
+    first = _bag(INC.backfill_daily(store, drops, pages, resume=True), ST.DAILY_COLUMNS)
+    files = sorted(store.read("raw_zone", INC.DAILY_TABLE).inputFiles())
+    again = _bag(INC.backfill_daily(store, drops, pages, resume=True), ST.DAILY_COLUMNS)
     assert first == expected and again == expected
+    assert _bag(store.read("raw_zone", INC.DAILY_TABLE), ST.DAILY_COLUMNS) == expected
+    assert sorted(store.read("raw_zone", INC.DAILY_TABLE).inputFiles()) == files
+    skipped = _bag(store.read("raw_zone", "backfill_skipped"), ["station_id", "month", "reason"])
+    asked = ST.request_manifest(drops).where("cate_esta = 'CP'")
+    assert skipped == _bag(ST.missing_pages(drops, pages).join(asked, ["station_id", "month"], "left_semi"), ["station_id", "month", "reason"])
+    # A new run appends everything again.
+    assert _bag(INC.backfill_daily(store, drops, pages), ST.DAILY_COLUMNS) == expected
+    assert store.read("raw_zone", INC.DAILY_TABLE).count() == 2 * sum(expected.values())
 
 
 def test_merge_and_stream_in_batches(spark, store, small):
@@ -93,6 +108,25 @@ def test_fact_refresh_rewrites_only_changed_days(spark, store, small):
     assert {p: os.path.getmtime(os.path.join(path, p)) for p in os.listdir(path) if p.startswith(W.DAY)} == after
 
 
+def test_emptied_day_leaves_other_days_alone(spark, store, small):
+    h = spark.read.parquet(f"{small}/order_headers.parquet")
+    d = spark.read.parquet(f"{small}/order_details.parquet")
+    b = spark.read.parquet(f"{small}/buyers.parquet")
+    INC.refresh_fact(store, h, d, b)
+    lone = current_orders(h).groupBy("OrderDate").agg(F.count(F.lit(1)).alias("n"), F.max("SalesOrderID").alias("id")).where("n = 1").first()
+    day = f"{W.DAY}={lone.OrderDate.date()}"
+    later = F.col("OrderDate") + F.expr("INTERVAL 1 DAY")
+    moved = h.where(F.col("SalesOrderID") == lone.id).withColumn("RevisionNumber", F.lit(99).cast("long")).withColumn("OrderDate", later)
+    path = store.path("staging_zone", "FactVentas")
+    before = {p: sorted(os.listdir(os.path.join(path, p))) for p in os.listdir(path) if p.startswith(W.DAY)}
+    out = INC.refresh_fact(store, h.union(moved), d, b)
+    cols = W.FACT_KEYS + ["Items", "MontoTotal"]
+    assert _bag(out, cols) == _bag(W.fact_sales(h.union(moved), d, b), cols)
+    after = {p: sorted(os.listdir(os.path.join(path, p))) for p in os.listdir(path) if p.startswith(W.DAY)}
+    touched = {p for p in after if after[p] != before.get(p)}
+    assert day in touched and len(touched) == 2
+
+
 def test_first_batch_without_matching_rows(spark, store, small):
     pages = spark.read.parquet(f"{small}/station_pages.parquet")
     assert merge_daily(store, pages.where("cate_esta = 'EMA'")).count() == 0
@@ -105,13 +139,16 @@ def test_warehouse_build_resumes(spark, store):
     src = data_dir("sf0.001")
     full = {r.table_name: (r.rows, r.distinct_keys) for r in jobs.build_warehouse(spark, src, store=store).collect()}
     bad = jobs.survey_quarantine(spark, src).where("source = 'persons'").count()
-    assert store.read("staging_zone", "quarantine_person_survey").count() == bad > 0
-    # A new build stops after its first table: only DimPersona is marked complete.
-    from cantera.plans.build_log import BuildLog
-    log = BuildLog(store, "warehouse")
-    log.reset()
-    log.mark("DimPersona")
-    resumed = {r.table_name: (r.rows, r.distinct_keys) for r in jobs.build_warehouse(spark, src, store=store, resume=True).collect()}
-    again = {r.table_name: (r.rows, r.distinct_keys) for r in jobs.build_warehouse(spark, src, store=store, resume=True).collect()}
-    assert resumed == full == again
-    assert set(full) == {t[1] for t in W.TABLES}
+    assert store.read("staging_zone", "quarantine_person_survey").count() == bad
+    def audits():
+        return {r.table_name: (r.rows, r.distinct_keys) for r in jobs.build_warehouse(spark, src, store=store, resume=True).collect()}
+
+    tables = [(zone, name) for zone, name, _, _ in W.TABLES]
+    built = {t: store.version(*t) for t in tables}
+    assert audits() == full and {t: store.version(*t) for t in tables} == built  # nothing is rebuilt
+    # Another job began to write the fact and stopped before its commit.
+    fact = store.path("staging_zone", "FactVentas")
+    os.remove(os.path.join(fact, "_SUCCESS"))
+    assert audits() == full and set(full) == {name for _, name in tables}
+    again = {t: store.version(*t) for t in tables}
+    assert {name for (zone, name), version in again.items() if version != built[zone, name]} == {"FactVentas", "TablonVentas"}

@@ -147,3 +147,26 @@ def test_shred_equals_json_then_path(spark, sf001):
         X.cast_field(F.nullif(X.json_path(F.col("json"), f"$.IndividualSurvey.{e}._text"), F.lit("")), kind).alias(name)
         for e, name, kind in X.PERSON_SURVEY.fields])
     assert shredded.exceptAll(texts).count() == 0 and texts.exceptAll(shredded).count() == 0
+
+
+# Made up: documents that end properly, and documents with something after the root element.
+ENDS = {
+    "<R><a>1</a></R><!-- c --> <?pi x?>\n": '{"R":{"a":{"_text":"1"}}}',
+    "<?xml version='1.0'?><p:R xmlns:p='u' b='2'><p:a>007</p:a></p:R>": '{"R":{"a":{"_text":"007"}}}',
+    "<R><A> x &amp; y </A><a>2</a><B/><C></C><A>last</A></R>": '{"R":{"A":{"_text":"last"},"a":{"_text":"2"}}}',
+    "<R><R>in</R><b><![CDATA[</R>]]></b></R>": '{"R":{"R":{"_text":"in"},"b":{"_text":"</R>"}}}',
+    "<R/>": '{"R":{}}', "<R>text</R>": '{"R":{}}', "<R><a>1</a></R>tail": None, "<R><a>1</a></R><R><a>2</a></R>": None,
+    "<R><a>1</a></R><B/>": None, "<R><a>1</R>": None, "<R><a>1</a>": None, "text": None, "": None,
+}
+
+
+def test_nothing_may_follow_the_root(spark):
+    import json
+
+    from cantera.plans.warehouse import survey_failures, xml_to_json
+    docs = spark.createDataFrame(list(enumerate(ENDS)) + [(99, None)], "BusinessEntityID long, Demographics string")
+    found = {r.BusinessEntityID: r.json and json.loads(r.json) for r in xml_to_json(docs).collect()}
+    assert found == {i: e and json.loads(e) for i, e in enumerate(ENDS.values())} | {99: None}
+    from cantera.functions.xml import Shape
+    failed = survey_failures(docs, "BusinessEntityID", Shape("R", (("a", "a", "string"),)), "made_up").collect()
+    assert {r.BusinessEntityID for r in failed if r.reason == "malformed"} == {i for i, e in enumerate(ENDS.values()) if e is None}
