@@ -15,6 +15,8 @@ from cantera import storage
 from cantera.functions.text import BACKFILL_CODES, CODES_AS_NULL
 from cantera.functions.xml import PERSON_SURVEY, STORE_SURVEY
 from cantera.plans import audits as AU
+from cantera.plans import customers as CU
+from cantera.plans import histories as HI
 from cantera.plans import incremental as INC
 from cantera.plans import people as PE
 from cantera.plans import sales
@@ -494,6 +496,33 @@ def incremental_fact_refresh(spark, source_dir, store: storage.TableStore | None
     return INC.refresh_fact(store or storage.store_for(spark, source_dir), s.order_headers, s.order_details, s.buyers)
 
 
+# --- customers, revisions and staff -----------------------------------------------------
+
+
+def customer_rfm(spark, source_dir):
+    s = _src(spark, source_dir)
+    return CU.customer_rfm(s.order_headers, s.order_details)
+
+
+def product_recommendations(spark, source_dir):
+    s = _src(spark, source_dir)
+    return CU.product_recommendations(s.order_headers, s.order_details, s.products)
+
+
+def order_history(spark, source_dir):
+    return HI.order_history(_src(spark, source_dir).order_headers)
+
+
+def employee_hierarchy(spark, source_dir):
+    return HI.employee_hierarchy(_src(spark, source_dir).employees)
+
+
+def dim_station(spark, source_dir):
+    """Stores the station dimension in the staging zone."""
+    stations = ST.dim_station(_src(spark, source_dir).station_pages)
+    return storage.store_for(spark, source_dir).replace(stations, "staging_zone", "DimEstacion")
+
+
 # --- people ----------------------------------------------------------------------------
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cantera import storage
+from cantera.operators.ranking import rows_before
 from cantera.plans.orders import ORDERS_CTE, current_lines, current_orders, orders_with_revenue
 
 def _zero():
@@ -178,7 +180,7 @@ FROM r LEFT JOIN products pr USING (ProductID) WHERE r.rank <= 20
 def reseller_revenue(headers: DataFrame, details: DataFrame, buyers: DataFrame, stores: DataFrame) -> DataFrame:
     """Stores ranked by revenue of the orders placed through their accounts.
 
-    The rank is a window over the stores dimension (one row per store), not over orders.
+    A store's rank is one more than the number of stores with a higher revenue.
     """
     o = orders_with_revenue(headers, details, ["CustomerID"])
     store_of = buyers.where(F.col("StoreID").isNotNull()).select("CustomerID", "StoreID")
@@ -188,7 +190,7 @@ def reseller_revenue(headers: DataFrame, details: DataFrame, buyers: DataFrame,
     out = s.join(per_store, "StoreID", "left").select(
         "StoreID", "name", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
         F.coalesce("revenue", _zero()).alias("revenue"))
-    return out.withColumn("rank", F.rank().over(Window.orderBy(F.col("revenue").desc())).cast("bigint"))
+    return rows_before(storage.cut_lineage(out), -F.col("revenue"), "rank").withColumn("rank", F.col("rank") + 1)
 
 
 RESELLER_REVENUE_SQL = "WITH " + ORDERS_CTE + """

@@ -127,18 +127,52 @@ def stack_pairs(rows: DataFrame, n_pairs: int) -> DataFrame:
     return rows.select(*[c for c in rows.columns if c != "cells"], F.posexplode(pairs).alias("pair", "kv"))
 
 
-def station_metadata(pages: DataFrame) -> DataFrame:
-    """Key/value rows of table 0 of every usable page: pairs (0,1), (2,3), (4,5) of each row after
-    the first, stacked pair by pair; the last row of the third pair is left out (3n - 1 rows)."""
-    rows = page_rows(pages).where((F.col("n_tables") >= 2) & (F.col("table_idx") == 0) & (F.col("row_idx") >= 1))
-    stacked = stack_pairs(rows.select("page_id", "row_idx", (F.col("n_rows") - 1).alias("n"), "cells"), 3)
+def _metadata(parsed: DataFrame, *keep: str) -> DataFrame:
+    """``(page_id, *keep, pos, key, value)`` of the metadata table of each usable page among the parsed rows."""
+    rows = parsed.where((F.col("n_tables") >= 2) & (F.col("table_idx") == 0) & (F.col("row_idx") >= 1))
+    stacked = stack_pairs(rows.select("page_id", *keep, "row_idx", (F.col("n_rows") - 1).alias("n"), "cells"), 3)
     j = F.col("row_idx") - 1
     kept = stacked.where(~((F.col("pair") == 2) & (j == F.col("n") - 1)))
     return kept.select(
-        "page_id", (F.col("pair") * F.col("n") + j).cast("bigint").alias("pos"),
+        "page_id", *keep, (F.col("pair") * F.col("n") + j).cast("bigint").alias("pos"),
         strip_literal(F.col("kv.k"), " :").alias("key"), F.col("kv.v").alias("value"))
 
 
+def station_metadata(pages: DataFrame) -> DataFrame:
+    """Key/value rows of table 0 of every usable page: pairs (0,1), (2,3), (4,5) of each row after
+    the first, stacked pair by pair; the last row of the third pair is left out (3n - 1 rows)."""
+    return _metadata(page_rows(pages))
+
+
+# Columns of the station dimension that hold a metadata value as shown, by its key.
+STATION_TEXTS = {"Departamento": "departamento", "Provincia": "provincia", "Distrito": "distrito", "Tipo": "tipo"}
+
+
+def _degrees(text: Column) -> Column:
+    """Degrees, minutes and seconds such as 14°57'11.1'' as a number; NULL for text of another form."""
+    form = r"^([0-9]+)°([0-9]+)'([0-9]+(?:[.][0-9]+)?)''$"
+    part = [F.regexp_extract(text, form, i).try_cast("double") for i in (1, 2, 3)]
+    return part[0] + part[1] / 60 + part[2] / 3600
+
+
+def dim_station(pages: DataFrame) -> DataFrame:
+    """One row per station with a usable page: place, coordinates and altitude from the metadata of its newest
+    one (latest fetch, ties by higher page_id), and how many usable pages there are of which months."""
+    parsed = parsed_pages(pages).where("n_tables >= 2")
+    page = ["page_id", "station_id", "cate_esta", "month", "fetched_at"]
+    # A page's row without metadata keeps pages whose first table is empty.
+    known = _metadata(parsed, *page[1:]).select(*page, "key", "value").union(parsed.select(
+        *page, F.lit(None).cast("string"), F.lit(None).cast("string")).distinct())
+    wanted = [*STATION_TEXTS, "Latitud", "Longitud", "Altitud"]
+    one = known.groupBy(*page).agg(*[F.max(F.when(F.col("key") == key, F.col("value"))).alias(key) for key in wanted])
+    newest = F.max_by(F.struct("cate_esta", *wanted), F.struct("fetched_at", "page_id")).alias("new")
+    stations = one.groupBy("station_id").agg(newest, F.count(F.lit(1)).alias("pages"), F.min("month").alias("first_month"), F.max("month").alias("last_month"))
+    height = F.regexp_extract("new.Altitud", r"^([0-9]+) *msnm[.]?$", 1).try_cast("bigint")
+    return stations.select("station_id", "new.cate_esta", *[F.col(f"new.{key}").alias(name) for key, name in STATION_TEXTS.items()],
+                           _degrees(F.col("new.Latitud")).alias("latitud"), _degrees(F.col("new.Longitud")).alias("longitud"),
+                           height.alias("altitud"), "pages", "first_month", "last_month")
+
+
 # --- requests and backfill -----------------------------------------------------------
 
 URL_TEMPLATE = ("https://datos-clima.example.org/estaciones/tabla.php?estaciones=%s&CBOFiltro=%s"

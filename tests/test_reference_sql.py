@@ -3,7 +3,7 @@
 import pytest
 
 from cantera import jobs
-from cantera.plans import audits, sales, warehouse
+from cantera.plans import audits, customers, sales, warehouse
 from compare import assert_same
 
 CASES = {
@@ -27,6 +27,8 @@ CASES = {
     "reseller_revenue": (jobs.reseller_revenue, sales.RESELLER_REVENUE_SQL),
     "repeat_purchase_cohorts": (jobs.repeat_purchase_cohorts, sales.REPEAT_PURCHASE_COHORTS_SQL),
     "basket_pairs": (jobs.basket_pairs, sales.BASKET_PAIRS_SQL),
+    "customer_rfm": (jobs.customer_rfm, customers.CUSTOMER_RFM_SQL),
+    "product_recommendations": (jobs.product_recommendations, customers.PRODUCT_RECOMMENDATIONS_SQL),
     "approx_top_products": (jobs.approx_top_products, sales.APPROX_TOP_PRODUCTS_SQL),
 }
 
@@ -37,7 +39,8 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same(query(spark, sf001), sql, sf001)
 
 
-@pytest.mark.parametrize("name", ["sales_by_day", "fact_sales", "basket_pairs", "raw_key_audit", "latest_address"])
+@pytest.mark.parametrize("name", ["sales_by_day", "fact_sales", "basket_pairs", "raw_key_audit", "latest_address",
+                                  "customer_rfm", "product_recommendations", "reseller_revenue"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     query, sql = CASES[name]
     assert_same(query(spark, odd), sql, odd)
