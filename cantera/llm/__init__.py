@@ -1,8 +1 @@
 """Operators that prepare text for training language models: duplicates, mixing, packing, labels, secrets."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Python workers receive the code of these modules by value, whatever their import path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
