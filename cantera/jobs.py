@@ -16,6 +16,7 @@ from cantera.functions.text import BACKFILL_CODES, CODES_AS_NULL
 from cantera.functions.xml import PERSON_SURVEY, STORE_SURVEY
 from cantera.plans import audits as AU
 from cantera.plans import customers as CU
+from cantera.plans import forecasts as FO
 from cantera.plans import histories as HI
 from cantera.plans import incremental as INC
 from cantera.plans import people as PE
@@ -523,6 +524,46 @@ def dim_station(spark, source_dir):
     return storage.store_for(spark, source_dir).replace(stations, "staging_zone", "DimEstacion")
 
 
+def sales_forecast(spark, source_dir, store: storage.TableStore | None = None):
+    """Each territory's expected revenue per day for the four weeks after the last order. The error of forecasting the
+    last four known weeks, and that of repeating the four before them, are stored beside the forecast."""
+    s = _src(spark, source_dir)
+    store = store or storage.store_for(spark, source_dir)
+    daily = storage.cut_lineage(FO.daily_revenue(s.order_headers, s.order_details))
+    store.replace(FO.forecast_errors(daily), "analytics_zone", "sales_forecast_error")
+    return store.replace(FO.sales_forecast(daily), "analytics_zone", "sales_forecast")
+
+
+def purchase_chance(spark, source_dir, store: storage.TableStore | None = None):
+    """Each customer's chance of an order in the next 90 days. The error over the last 90 known days, and that of one
+    equal chance for all, are stored beside the chances."""
+    s = _src(spark, source_dir)
+    store = store or storage.store_for(spark, source_dir)
+    days = storage.cut_lineage(FO.order_days(s.order_headers))
+    store.replace(FO.chance_errors(days), "analytics_zone", "purchase_chance_error")
+    return store.replace(FO.purchase_chance(days), "analytics_zone", "purchase_chance")
+
+
+def product_margins(spark, source_dir):
+    s = _src(spark, source_dir)
+    return sales.product_margins(s.order_headers, s.order_details, s.products)
+
+
+def wide_weather(spark, source_dir, store: storage.TableStore | None = None):
+    """Stores the weather of all stations per day, by month, in the analytics zone; days without a readable date go
+    to a quarantine table beside it. All pages are parsed once."""
+    store = store or storage.store_for(spark, source_dir)
+    parsed = storage.cut_lineage(ST.parsed_pages(_src(spark, source_dir).station_pages))
+    daily = storage.cut_lineage(WX.all_daily_weather(parsed))
+    store.replace(daily.where(F.col("date").isNull()).drop("date"), "analytics_zone", "quarantine_weather_days")
+    by_month = WX.wide_weather(daily, ST.stations_of(parsed)).withColumn("month", F.date_format("date", "yyyy-MM"))
+    return store.replace(by_month.hint("rebalance", "month"), "analytics_zone", "ClimaDiario", ["month"]).drop("month")
+
+
+def observation_corrections(spark, source_dir):
+    return WX.observation_corrections(_src(spark, source_dir).station_pages)
+
+
 # --- people ----------------------------------------------------------------------------
 
 

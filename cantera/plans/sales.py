@@ -177,6 +177,34 @@ FROM r LEFT JOIN products pr USING (ProductID) WHERE r.rank <= 20
 """
 
 
+def product_margins(headers: DataFrame, details: DataFrame, products: DataFrame) -> DataFrame:
+    """Units, revenue and gross margin (revenue less standard cost) of every product per year.
+
+    Products missing from the catalogue keep their sales, with no name, cost or margin."""
+    orders = current_orders(headers).select("SalesOrderID", F.year("OrderDate").alias("year"))
+    sold = (current_lines(details).join(orders, "SalesOrderID").groupBy("ProductID", "year")
+            .agg(F.sum("OrderQty").cast("bigint").alias("units"), F.sum("LineTotal").cast("decimal(38,9)").alias("revenue")))
+    # Narrowed so that the exact product fits into 38 digits.
+    cost = (F.col("units").cast("decimal(18,0)") * F.col("StandardCost").cast("decimal(19,9)")).cast("decimal(38,9)")
+    margin = (F.col("revenue") - F.col("cost")).cast("decimal(38,9)")
+    known = products.select("ProductID", F.col("Name").alias("name"), "StandardCost")
+    return (sold.join(known, "ProductID", "left").select("ProductID", "year", "name", "units", "revenue", cost.alias("cost"))
+            .withColumn("margin", margin)
+            .withColumn("margin_share", F.when(F.col("revenue") != 0, F.col("margin").cast("double") / F.col("revenue").cast("double"))))
+
+
+PRODUCT_MARGINS_SQL = "WITH " + ORDERS_CTE + """
+, sold AS (
+  SELECT l.ProductID, year(o.OrderDate) AS year, sum(l.OrderQty) AS units, sum(l.LineTotal) AS revenue
+  FROM current_lines l JOIN current_orders o USING (SalesOrderID) GROUP BY ALL)
+SELECT s.ProductID, CAST(s.year AS INT) AS year, p.Name AS name, CAST(s.units AS BIGINT) AS units,
+       CAST(s.revenue AS DECIMAL(38,9)) AS revenue, CAST(s.units * p.StandardCost AS DECIMAL(38,9)) AS cost,
+       CAST(s.revenue - s.units * p.StandardCost AS DECIMAL(38,9)) AS margin,
+       CASE WHEN s.revenue <> 0 THEN CAST(s.revenue - s.units * p.StandardCost AS DOUBLE) / CAST(s.revenue AS DOUBLE) END AS margin_share
+FROM sold s LEFT JOIN products p USING (ProductID)
+"""
+
+
 def reseller_revenue(headers: DataFrame, details: DataFrame, buyers: DataFrame, stores: DataFrame) -> DataFrame:
     """Stores ranked by revenue of the orders placed through their accounts.
 

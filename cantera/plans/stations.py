@@ -158,7 +158,12 @@ def _degrees(text: Column) -> Column:
 def dim_station(pages: DataFrame) -> DataFrame:
     """One row per station with a usable page: place, coordinates and altitude from the metadata of its newest
     one (latest fetch, ties by higher page_id), and how many usable pages there are of which months."""
-    parsed = parsed_pages(pages).where("n_tables >= 2")
+    return stations_of(parsed_pages(pages))
+
+
+def stations_of(parsed: DataFrame) -> DataFrame:
+    """The station dimension from pages that are parsed already (see :func:`dim_station`)."""
+    parsed = parsed.where("n_tables >= 2")
     page = ["page_id", "station_id", "cate_esta", "month", "fetched_at"]
     # A page's row without metadata keeps pages whose first table is empty.
     known = _metadata(parsed, *page[1:]).select(*page, "key", "value").union(parsed.select(

@@ -15,13 +15,34 @@ from cantera.functions.text import ANALYSIS_CODES, parse_day
 from cantera.plans import stations as ST
 
 
+def _newest_daily(parsed: DataFrame) -> DataFrame:
+    """Daily rows of parsed 'CP' pages, one per (station_id, date as shown), from the newest fetch."""
+    v = ST.daily_values(ST.data_rows(parsed, "CP"), ANALYSIS_CODES)
+    return ST.newest_per_key(v.where(F.col("_problem").isNull()), ["station_id", "date"])
+
+
 def observations(pages: DataFrame) -> DataFrame:
-    v = ST.daily_values(ST.data_rows(ST.parsed_pages(pages, "CP"), "CP"), ANALYSIS_CODES)
-    newest = ST.newest_per_key(v.where(F.col("_problem").isNull()), ["station_id", "date"])
+    newest = _newest_daily(ST.parsed_pages(pages, "CP"))
     return (newest.select("station_id", parse_day(F.col("date")).alias("date"), *ST.DAILY_MEASURES)
             .where(F.col("date").isNotNull()))
 
 
+def observation_corrections(pages: DataFrame) -> DataFrame:
+    """Measures whose value in the newest fetch of a station's day differs from that in the first one.
+
+    Pages fetched at the same time are told apart by page_id. A missing value differs from every number."""
+    v = ST.daily_values(ST.data_rows(ST.parsed_pages(pages, "CP"), "CP"), ANALYSIS_CODES)
+    rows = v.where(F.col("_problem").isNull()).withColumn("date", parse_day(F.col("date"))).where(F.col("date").isNotNull())
+    fetch, row = F.struct("fetched_at", "page_id", "row_idx"), F.struct("page_id", "fetched_at", *ST.DAILY_MEASURES)
+    ends = rows.groupBy("station_id", "date").agg(F.min_by(row, fetch).alias("first"), F.max_by(row, fetch).alias("newest"))
+    measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"first.{m}").alias("first_value"),
+                                  F.col(f"newest.{m}").alias("newest_value")) for m in ST.DAILY_MEASURES])
+    changed = F.filter(measures, lambda m: ~m["first_value"].eqNullSafe(m["newest_value"]))
+    return (ends.where("first.page_id <> newest.page_id")
+            .select("station_id", "date", F.explode(changed).alias("m"), "first.fetched_at", F.col("newest.fetched_at").alias("newest_fetched"))
+            .select("station_id", "date", "m.*", F.col("fetched_at").alias("first_fetched"), "newest_fetched"))
+
+
 def monthly_weather_stats(obs: DataFrame) -> DataFrame:
     return (obs.groupBy("station_id", F.date_format("date", "yyyy-MM").alias("month"))
             .agg(F.avg("temperature_max").alias("avg_tmax"), F.avg("temperature_min").alias("avg_tmin"),
@@ -87,10 +108,14 @@ def temperature_trend(obs: DataFrame, origin: str = "2017-01-01") -> DataFrame:
                                               "intercept", "n")
 
 
+def _newest_hourly(parsed: DataFrame) -> DataFrame:
+    v = ST.hourly_values(ST.data_rows(parsed, "EMA"))
+    return ST.newest_per_key(v.where(F.col("_problem").isNull()), ["station_id", "date", "hour"])
+
+
 def hourly_observations(pages: DataFrame) -> DataFrame:
     """Hourly rows, one per (station_id, date, hour), from the newest fetch."""
-    v = ST.hourly_values(ST.data_rows(ST.parsed_pages(pages, "EMA"), "EMA"))
-    return ST.newest_per_key(v.where(F.col("_problem").isNull()), ["station_id", "date", "hour"])
+    return _newest_hourly(ST.parsed_pages(pages, "EMA"))
 
 
 def hourly_to_daily(hourly: DataFrame) -> DataFrame:
@@ -100,6 +125,25 @@ def hourly_to_daily(hourly: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("hours")))
 
 
+def all_daily_weather(parsed: DataFrame) -> DataFrame:
+    """Daily weather of both station kinds from the parsed rows of all pages: ``shown`` is the day as the page has
+    it and ``date`` its date, NULL if it does not parse. Automatic stations have their readings summed up per day."""
+    conventional = _newest_daily(parsed.where("cate_esta = 'CP'")).select(
+        F.lit("CP").alias("cate_esta"), "station_id", F.col("date").alias("shown"), parse_day(F.col("date")).alias("date"),
+        "temperature_max", "temperature_min", "precipitation", F.lit(None).cast("bigint").alias("hours"))
+    automatic = hourly_to_daily(_newest_hourly(parsed.where("cate_esta = 'EMA'"))).select(
+        F.lit("EMA"), "station_id", "date", F.try_to_timestamp("date", F.lit("yyyy/MM/dd")).cast("date"),
+        *[F.col(c).cast("double") for c in ("tmax", "tmin", "precip")], "hours")
+    return conventional.union(automatic)
+
+
+def wide_weather(daily: DataFrame, stations: DataFrame) -> DataFrame:
+    """The days of :func:`all_daily_weather` that have a date, each with the place of its station."""
+    place = ["departamento", "provincia", "distrito", "latitud", "longitud", "altitud"]
+    return daily.where(F.col("date").isNotNull()).join(stations.select("station_id", *place), "station_id", "left").select(
+        "cate_esta", "station_id", "date", *place, "temperature_max", "temperature_min", "precipitation", "hours")
+
+
 def _hour_index(date: str, hour: str):
     """Hours since 1970-01-01 00:00 of a (yyyy/MM/dd, HH:mm) reading, time-zone free."""
     day = F.try_to_timestamp(F.col(date), F.lit("yyyy/MM/dd")).cast("date")

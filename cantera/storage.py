@@ -82,7 +82,8 @@ class TableStore:
         for zone in zones:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {zone} LOCATION '{self.root}/{zone}'")
 
-    def _register(self, zone: str, name: str, partitioned: bool) -> None:
+    def _register(self, zone: str, name: str, partitioned: bool) -> bool:
+        """Enters the table in the catalog; False if nothing was written to it yet."""
         self.spark.sql(f"DROP TABLE IF EXISTS {zone}.`{name}`")
         try:
             with self._listing():
@@ -90,9 +91,10 @@ class TableStore:
         except Exception as exc:  # nothing written yet: the table is registered by its first rows
             if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
-            return
+            return False
         if partitioned and self.spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "hive":
             self.spark.sql(f"MSCK REPAIR TABLE {zone}.`{name}`")
+        return True
 
     def replace(self, df: DataFrame, zone: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Full refresh: the table afterwards holds exactly ``df``."""
@@ -101,7 +103,9 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(zone, name))
-        self._register(zone, name, bool(partition_by))
+        if not self._register(zone, name, bool(partition_by)):
+            self._keep_columns(df, zone, name, partition_by)
+            self._register(zone, name, True)
         return self.read(zone, name)
 
     def append(self, df: DataFrame, zone: str, name: str, partition_by: list[str] | None = None) -> None:
@@ -120,11 +124,15 @@ class TableStore:
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partition_by)
            .save(self.path(zone, name)))
+        self._keep_columns(df, zone, name, partition_by)
+        self._register(zone, name, True)
+
+    def _keep_columns(self, df: DataFrame, zone: str, name: str, partition_by: list[str]) -> None:
+        """Gives a partitioned table that has no row yet its columns, by an empty file."""
         if not self.exists(zone, name):
-            # No row has come yet: an empty file gives the table its columns.
             empty = "/".join(f"{column}=__HIVE_DEFAULT_PARTITION__" for column in partition_by)
-            df.drop(*partition_by).limit(0).write.mode("overwrite").parquet(f"{self.path(zone, name)}/{empty}")
-        self._register(zone, name, True)
+            none = self.spark.createDataFrame([], df.drop(*partition_by).schema)
+            none.write.mode("overwrite").parquet(f"{self.path(zone, name)}/{empty}")
 
     def empty_partitions(self, zone: str, name: str, column: str, values: list[str]) -> None:
         """Replaces the rows of the given partitions by none; other partitions keep their files."""

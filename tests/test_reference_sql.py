@@ -24,6 +24,7 @@ CASES = {
     "subtotal_mismatch": (jobs.subtotal_mismatch, sales.SUBTOTAL_MISMATCH_SQL),
     "line_total_mismatch": (jobs.line_total_mismatch, sales.LINE_TOTAL_MISMATCH_SQL),
     "top_products_by_revenue": (jobs.top_products_by_revenue, sales.TOP_PRODUCTS_BY_REVENUE_SQL),
+    "product_margins": (jobs.product_margins, sales.PRODUCT_MARGINS_SQL),
     "reseller_revenue": (jobs.reseller_revenue, sales.RESELLER_REVENUE_SQL),
     "repeat_purchase_cohorts": (jobs.repeat_purchase_cohorts, sales.REPEAT_PURCHASE_COHORTS_SQL),
     "basket_pairs": (jobs.basket_pairs, sales.BASKET_PAIRS_SQL),
@@ -40,7 +41,7 @@ def test_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["sales_by_day", "fact_sales", "basket_pairs", "raw_key_audit", "latest_address",
-                                  "customer_rfm", "product_recommendations", "reseller_revenue"])
+                                  "customer_rfm", "product_recommendations", "product_margins", "reseller_revenue"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     query, sql = CASES[name]
     assert_same(query(spark, odd), sql, odd)
