@@ -363,13 +363,13 @@ def seller_performance(headers: DataFrame, details: DataFrame, sales_person: Dat
 
 def category_revenue_rollup(headers: DataFrame, details: DataFrame, product: DataFrame) -> DataFrame:
     """Revenue and units by category and subcategory, with category subtotals and a grand total
-    (a ROLLUP: one aggregation with three grouping sets, partially aggregated per task)."""
+    (a ROLLUP over the totals per product, so only as many rows as there are products meet their names)."""
     lines = current_lines(details).join(headers.select("SalesOrderID"), "SalesOrderID", "left_semi")
     names = product.select(F.col("ProductoID").alias("ProductID"), F.col("Categoria").alias("category"),
                            F.col("SubCategoria").alias("subcategory"))
-    j = lines.select("ProductID", "OrderQty", "LineTotal").join(names, "ProductID", "left")
-    agg = j.rollup("category", "subcategory").agg(
-        F.sum("OrderQty").cast("bigint").alias("units"), F.coalesce(F.sum("LineTotal"), _zero()).alias("revenue"),
+    sold = lines.groupBy("ProductID").agg(F.sum("OrderQty").alias("units"), F.sum("LineTotal").cast("decimal(38,9)").alias("revenue"))
+    agg = sold.join(names, "ProductID", "left").rollup("category", "subcategory").agg(
+        F.sum("units").cast("bigint").alias("units"), F.coalesce(F.sum("revenue"), _zero()).alias("revenue"),
         F.grouping_id().alias("_g"))
     level = F.when(F.col("_g") == 0, F.lit("subcategory")).when(F.col("_g") == 1, F.lit("category")).otherwise(F.lit("total"))
     return agg.select(level.alias("level"), "category", "subcategory", "units", "revenue")
@@ -378,7 +378,8 @@ def category_revenue_rollup(headers: DataFrame, details: DataFrame, product: Dat
 def demographic_revenue(headers: DataFrame, details: DataFrame, buyers: DataFrame, persons: DataFrame) -> DataFrame:
     """Customers, orders and revenue by the survey's yearly income band and education.
 
-    Only the two survey fields are parsed, before the join, so documents never travel.
+    Only the two survey fields are parsed, before the join, so documents never travel. Orders are summed up per
+    customer first.
     """
     from cantera.functions import xml as X
 
@@ -387,11 +388,12 @@ def demographic_revenue(headers: DataFrame, details: DataFrame, buyers: DataFram
     p = persons.select(F.col("BusinessEntityID").alias("PersonID"), X.parse_strings(doc, shape.elements).alias("_x"),
                        X.root_name("Demographics").alias("_root"))
     p = p.select("PersonID", *X.shred(F.col("_x"), F.col("_root"), shape))
-    o = orders_with_revenue(headers, details, ["CustomerID"])
+    o = orders_with_revenue(headers, details, ["CustomerID"]).groupBy("CustomerID").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast("decimal(38,9)").alias("revenue"))
     j = (o.join(buyers.select("CustomerID", "PersonID"), "CustomerID", "left")
          .join(p, "PersonID", "left"))
     return (j.groupBy(F.col("IngresoAnual").alias("income"), F.col("Educacion").alias("education"))
-            .agg(F.count_distinct("CustomerID").alias("customers"), F.count(F.lit(1)).alias("orders"),
+            .agg(F.count("CustomerID").alias("customers"), F.sum("orders").alias("orders"),
                  F.coalesce(F.sum("revenue"), _zero()).alias("revenue")))
 
 
