@@ -505,6 +505,13 @@ def customer_rfm(spark, source_dir):
     return CU.customer_rfm(s.order_headers, s.order_details)
 
 
+def sales_by_province_at_sale(spark, source_dir):
+    s = _src(spark, source_dir)
+    lk = W.Lookups(s.csv_drops)
+    return CU.sales_by_province_at_sale(s.order_headers, s.order_details, s.buyers, s.entity_addresses, s.addresses,
+                                        lk.StateProvince, lk.CountryRegion)
+
+
 def product_recommendations(spark, source_dir):
     s = _src(spark, source_dir)
     return CU.product_recommendations(s.order_headers, s.order_details, s.products)

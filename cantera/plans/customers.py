@@ -83,3 +83,35 @@ SELECT CustomerID, row_number() OVER (PARTITION BY CustomerID ORDER BY score DES
        CAST(score AS BIGINT) AS score
 FROM scores QUALIFY rank <= 5
 """
+
+
+def address_spans(links: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The StateProvinceID of each person or store from one address link to the next: ``since`` up to, but without,
+    ``until`` (NULL for the newest). Of links made at one time, the highest AddressID, then AddressTypeID counts."""
+    since = F.col("ModifiedDate").try_cast("timestamp_ntz")
+    linked = links.select(F.col("BusinessEntityID").alias("owner"), "AddressID", "AddressTypeID", since.alias("since")).distinct()
+    order = Window.partitionBy("owner").orderBy("since", "AddressID", "AddressTypeID")
+    spans = linked.where(F.col("since").isNotNull()).withColumn("until", F.lead("since").over(order))
+    spans = spans.where("until is null or since < until")
+    return spans.join(addresses.select("AddressID", "StateProvinceID"), "AddressID", "left").select("owner", "since", "until", "StateProvinceID")
+
+
+def sales_by_province_at_sale(headers: DataFrame, details: DataFrame, buyers: DataFrame, links: DataFrame, addresses: DataFrame,
+                              provinces: DataFrame, countries: DataFrame) -> DataFrame:
+    """Orders, customers and revenue per month and province in which the customer lived when they ordered.
+
+    Spans of one owner do not overlap, so an order meets one address at most. Orders of unknown customers, and those
+    placed before the owner had an address, count under a NULL province."""
+    orders = orders_with_revenue(headers, details, ["CustomerID", "OrderDate"])
+    owners = buyers.select("CustomerID", F.coalesce("PersonID", "StoreID").alias("owner"))
+    # One row per customer and moment, before addresses are looked up.
+    sold = orders.groupBy("CustomerID", "OrderDate").agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast("decimal(38,9)").alias("revenue"))
+    sold, spans = sold.join(owners, "CustomerID", "left").alias("o"), address_spans(links, addresses).alias("a")
+    then = (F.col("o.owner") == F.col("a.owner")) & (F.col("since") <= F.col("OrderDate")) & (
+        F.col("until").isNull() | (F.col("OrderDate") < F.col("until")))
+    total = sold.join(spans, then, "left").groupBy("StateProvinceID", F.date_format("OrderDate", "yyyy-MM").alias("month")).agg(
+        F.sum("orders").alias("orders"), F.count_distinct("CustomerID").alias("customers"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,9)").alias("revenue"))
+    named = provinces.select("StateProvinceID", F.col("Name").alias("province"), "CountryRegionCode").join(
+        countries.select("CountryRegionCode", F.col("Name").alias("country")), "CountryRegionCode", "left")
+    return total.join(named, "StateProvinceID", "left").select("StateProvinceID", "month", "province", "country", "orders", "customers", "revenue")

@@ -1,6 +1,7 @@
 """Reports that join sales with names, over a few made-up orders: revisions, repeated rows, missing orders and NULL keys."""
 
 import datetime as dt
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
@@ -67,6 +68,36 @@ def test_revenue_by_income_and_education(spark, sold):
         ("25001-50000", "Bachelors", 1, 2, _money(35)), (None, None, 2, 2, _money(30)))
 
 
+def test_province_at_sale(spark, sf001):
+    def rows(table):
+        return spark.read.parquet(f"{sf001}/{table}.parquet").collect()
+
+    def names(table):
+        return lookup_table(spark.read.parquet(f"{sf001}/csv_drops.parquet"), table).collect()
+
+    current, revenue = {}, defaultdict(Decimal)
+    for r in rows("order_headers"):
+        if r.SalesOrderID not in current or r.RevisionNumber > current[r.SalesOrderID].RevisionNumber:
+            current[r.SalesOrderID] = r
+    for r in {r.SalesOrderDetailID: r for r in rows("order_details")}.values():
+        revenue[r.SalesOrderID] += r.LineTotal
+    owners = {r.CustomerID: r.StoreID if r.PersonID is None else r.PersonID for r in rows("buyers")}
+    state = {r.AddressID: r.StateProvinceID for r in rows("addresses")}
+    links = defaultdict(list)
+    for r in rows("entity_addresses"):
+        links[r.BusinessEntityID].append((dt.datetime.fromisoformat(r.ModifiedDate), r.AddressID, r.AddressTypeID))
+    groups = defaultdict(list)
+    for o in current.values():
+        then = [link for link in links.get(owners.get(o.CustomerID), []) if link[0] <= o.OrderDate]
+        groups[state.get(max(then)[1]) if then else None, o.OrderDate.strftime("%Y-%m")].append(o)
+    countries = {r.CountryRegionCode: r.Name for r in names("CountryRegion")}
+    provinces = {r.StateProvinceID: (r.Name, countries.get(r.CountryRegionCode)) for r in names("StateProvince")}
+    assert _rows(jobs.sales_by_province_at_sale(spark, sf001)) == _expected(*[
+        (*key, *provinces.get(key[0], (None, None)), len(own), len({o.CustomerID for o in own}), _money(sum(revenue[o.SalesOrderID] for o in own)))
+        for key, own in groups.items()])
+    assert len({state for state, _ in groups}) > 2
+
+
 def test_orphan_keys(spark, sf001):
     def column(table, name):
         if table in ("SalesTerritory", "StateProvince", "SalesPerson"):
