@@ -33,10 +33,6 @@ def parse_day(col: Column) -> Column:
     return F.try_to_timestamp(col, F.lit("yyyy-MM-dd")).cast("date")
 
 
-def month_text(ts: Column, fmt: str = "yyyy-MM") -> Column:
-    return F.date_format(ts, fmt)
-
-
 def sentinel_to_number(cell: Column, codes: dict[str, float | None]) -> Column:
     """Maps whole-cell codes to numbers (or NULL), then reads the rest as a decimal number.
 
