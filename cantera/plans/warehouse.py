@@ -294,8 +294,8 @@ def wide_sales(fact: DataFrame, customer: DataFrame, reseller: DataFrame, territ
                  .groupBy(*scalar).agg(F.sort_array(F.collect_list("_line")).alias("Detalle")))
 
     keys = fact.select("VentaID", "ClienteID", "DistribuidorID", "TerritorioID", "VendedorID")
-    dims = star_join(keys, [(customer, "ClienteID", "Cliente"), (reseller, "DistribuidorID", "Distribuidor"),
-                            (territory, "TerritorioID", "Territorio"), (seller, "VendedorID", "Vendedor")],
+    dims = star_join(keys, [(territory, "TerritorioID", "Territorio"), (seller, "VendedorID", "Vendedor"),
+                            (reseller, "DistribuidorID", "Distribuidor"), (customer, "ClienteID", "Cliente")],
                      keep=["VentaID"])
     w = regrouped.join(dims, "VentaID", "inner")
     return w.select("VentaID", "FechaVenta", "FlagVentaOnline", "Estado", "Items", "MontoTotal", "Detalle",

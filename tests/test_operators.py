@@ -1,6 +1,7 @@
 """Relational rules of the warehouse, components against union-find, sampling and sketches."""
 
 import datetime
+from collections import Counter
 from decimal import Decimal
 
 import duckdb
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cantera.operators.components import connected_components
+from cantera.operators.relational import star_join
 from cantera.plans import people, sales, warehouse as W
 
 
@@ -37,6 +39,24 @@ def test_reseller_fan_out(spark):
     assert counts == {1: 1, 2: 1, 3: 2}
 
 
+def test_rows_without_a_key_are_dealt_over_all_tasks(spark):
+    orders = spark.range(8000).select("id", F.expr("if(id % 100 = 0, id % 300, null)").alias("seller"))
+    sellers = spark.createDataFrame([(0, "A"), (100, "B"), (100, "C"), (None, "D")], "seller long, name string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = star_join(orders, [(sellers, "seller", "found")], keep=["id"]).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    names = {0: ["A"], 100: ["B", "C"]}
+    expected = [(i, name) for i in range(8000) for name in (names.get(i % 300, [None]) if i % 100 == 0 else [None])]
+    assert sorted((r.id, r.found.name or "") for r in rows) == sorted((i, name or "") for i, name in expected)
+    assert max(Counter(r.task for r in rows).values()) < 2000
+
+
 def test_order_without_lines_and_regroup(spark):
     t = datetime.datetime(2013, 1, 1)
     headers = spark.createDataFrame(
