@@ -29,13 +29,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cantera.llm.hashing import mix, shingle_set
-from cantera.llm.tables import components, free_shuffles, match_keys, stored
+from cantera.llm.tables import components, few_rows, free_shuffles, match_keys, stored
 
 BAND_RATIO = 1.5
 FEWEST_BITS, MOST_BITS = 256, 4096
 TILE_NODES = 1000
 TILE_SHINGLES = 4_000_000
 FIRST_NODES = 3
+TEXTS_AT_ONCE = 1000
 
 
 def _most_different(total: int, percent: int) -> int:
@@ -120,7 +121,8 @@ def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        # A text's shingles and parts take more room than the text, so few texts have theirs in memory at a time.
+        for frame in few_rows(frames, TEXTS_AT_ONCE):
             sets = [shingle_set(text, words) for text in frame["text"]]
             yield pd.DataFrame({
                 "doc_id": frame["doc_id"], "text_hash": frame["text_hash"], "n_shingles": [len(s) for s in sets],
@@ -274,7 +276,8 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     copied = stored(sets.where("node is not null").groupBy("node").agg(one, F.count(F.lit(1)).alias("n")).where("n > 1"))
     single = match_keys(sets.select("node", "parts", F.struct("text_hash", "doc_id").alias("own")), copied, "node", "left")
     listed = single.where("one is null or own <=> one").select(F.explode("parts").alias("part"), "node")
-    lists = stored(listed.groupBy("part").agg(F.min("node").alias("head"), F.max("node").alias("last"), F.count(F.lit(1)).alias("n"))
+    # Nearly every part stands alone in its task, so summing up before the shuffle would only fill the memory.
+    lists = stored(listed.repartition("part").groupBy("part").agg(F.min("node").alias("head"), F.max("node").alias("last"), F.count(F.lit(1)).alias("n"))
                    .where("head <> last"))
     free_shuffles(docs.sparkSession)  # by far the largest one of this job
     # The first and the last node are all that most lists hold; only longer lists are looked up again.
