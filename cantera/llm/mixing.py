@@ -146,9 +146,10 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most_repeats: int = 2, weig
     spark = docs.sparkSession
     placed = _placed(docs)
     targets = source_targets(placed, share, most_repeats, weights).orderBy(F.col("source").isNull(), "source").collect()
-    schema = "source string, source_size long, target double, blocks long, source_no int"
-    rows = [(s.source, s.source_size, s.target, -(-s.source_size // block_words), i) for i, s in enumerate(targets)]
-    sources = spark.createDataFrame(rows, schema)
+    schema = pa.schema([("source", pa.string()), ("source_size", pa.int64()), ("target", pa.float64()), ("blocks", pa.int64()), ("source_no", pa.int32())])
+    rows = [{**s.asDict(), "blocks": -(-s.source_size // block_words), "source_no": i} for i, s in enumerate(targets)]
+    # As an Arrow table the rows go straight into the plan; from a list, every executor would start further Python workers for them.
+    sources = spark.createDataFrame(pa.Table.from_pylist(rows, schema))
     known = placed.join(F.broadcast(sources.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of")))
     known = known.drop("of", "blocks")
     parts = known.where("size > 0").select("row_id", "source_no", "begin", "size", F.explode(F.sequence(

@@ -23,7 +23,7 @@ from cantera.llm.tables import stored
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-OUTPUT_BYTES = 8 << 20
+OUTPUT_BYTES = 2 << 20
 
 # How the tokenizer's vocabulary expects a text to be split before byte pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
